@@ -148,3 +148,27 @@ def retention_all_segments(ds: Dataset, as_of, horizon: int = 6) -> DataFrame:
     joined = grid.join(act, [grid[k].eqNullSafe(act[k]) for k in keys], "left")
     return joined.select(*[grid[k] for k in keys], grid["cohort_size"],
                          F.coalesce(act["active_customers"], F.lit(0)).cast("bigint").alias("active_customers"))
+
+
+def monthly_active(ds: Dataset, as_of) -> DataFrame:
+    """Distinct active customers per closed month, with payers and listeners apart.
+
+    Each source is reduced to distinct customer-months, tagged, and the tags
+    are combined per customer-month, so one shuffle by (customer, month)
+    serves all three counts.  Columns: month, active_customers, payers, listeners.
+    """
+    cutoff = month_start(as_date(as_of))
+    paid = (ds.payments.where(norm_status("status") == "succeeded")
+            .select("subscription_id", month_start("payment_date").alias("month"))
+            .where(F.col("month") < cutoff).distinct()
+            .join(ds.subscriptions.select("subscription_id", "customer_id"), "subscription_id")
+            .select("customer_id", "month", F.lit(True).alias("pays"), F.lit(False).alias("listens")))
+    listened = (ds.activity.where(F.col("minutes") > 0)
+                .select("customer_id", month_start("activity_date").alias("month"))
+                .where(F.col("month") < cutoff)
+                .select("customer_id", "month", F.lit(False).alias("pays"), F.lit(True).alias("listens")))
+    per = paid.unionByName(listened).groupBy("customer_id", "month").agg(
+        F.bool_or("pays").alias("pays"), F.bool_or("listens").alias("listens"))
+    return per.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if("pays").alias("payers"), F.count_if("listens").alias("listeners"))
