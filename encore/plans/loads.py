@@ -93,6 +93,12 @@ SELECT customer_id, activity_date, minutes, CAST(minutes // 3 AS SMALLINT) AS tr
 WHERE rn = 1
 """
 
+DAILY_ACTIVITY_LOAD_SQL = f"""
+SELECT (SELECT max(activity_id) FROM activity) + row_number() OVER (ORDER BY customer_id, activity_date)
+         AS activity_id, customer_id, activity_date, minutes, tracks
+FROM ({DAILY_ACTIVITY_LOAD_KEYS_SQL})
+"""
+
 ASSIGN_SURROGATE_IDS_SQL = """
 SELECT (SELECT max(activity_id) FROM activity)
        + row_number() OVER (ORDER BY received_at NULLS FIRST, customer_id NULLS FIRST, activity_date NULLS FIRST,

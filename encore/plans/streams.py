@@ -173,3 +173,13 @@ SELECT customer_id, activity_date, minutes, CAST(minutes // 3 AS SMALLINT) AS tr
     AND NOT EXISTS (SELECT 1 FROM activity a WHERE a.customer_id = f.customer_id AND a.activity_date = f.activity_date))
 WHERE rn = 1
 """
+
+ACTIVITY_FEED_STREAM_LOAD_SQL = f"""
+SELECT (SELECT max(activity_id) FROM activity) + row_number() OVER (ORDER BY customer_id, activity_date)
+         AS activity_id, customer_id, activity_date, minutes, tracks
+FROM ({ACTIVITY_FEED_STREAM_LOAD_KEYS_SQL})
+"""
+
+STREAM_SESSION_COUNTS_LATE_DROP_SQL = """
+SELECT date_trunc('hour', started_at) AS hour, count(*) AS sessions FROM sessions GROUP BY 1
+"""
