@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.expr import as_date, month_start, norm_status
-from encore.operators.base import with_total
+from encore.session import stable
 from encore.sources.tables import Dataset
 
 
@@ -82,14 +82,15 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
     estimate alone proves it.  Columns: <key>, estimate, error_bound,
     share_low, share_high, guaranteed.
     """
-    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        _misra_gries(key, counters), "item long, count long, decrement long, rows long")
+    summaries = stable(df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+        _misra_gries(key, counters), "item long, count long, decrement long, rows long"))
     totals = summaries.where(F.col("item").isNull()).agg(
-        F.sum("decrement").alias("error_bound"), F.sum("rows").alias("_rows"))
+        F.sum("decrement").alias("e"), F.sum("rows").alias("n")).first()
+    bound, rows = int(totals["e"] or 0), int(totals["n"] or 0)
     est = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("estimate"))
-    scored = with_total(est, totals)
-    upper = F.col("estimate") + F.col("error_bound")
-    return scored.where(upper >= F.lit(share) * F.col("_rows")).select(
-        F.col("item").alias(key), "estimate", F.col("error_bound").cast("bigint").alias("error_bound"),
-        (F.col("estimate") / F.col("_rows")).alias("share_low"), (upper / F.col("_rows")).alias("share_high"),
-        (F.col("estimate") >= F.lit(share) * F.col("_rows")).alias("guaranteed"))
+    upper = F.col("estimate") + F.lit(bound)
+    need = F.lit(share * rows)
+    return est.where(upper >= need).select(
+        F.col("item").alias(key), "estimate", F.lit(bound).cast("bigint").alias("error_bound"),
+        (F.col("estimate") / F.lit(rows)).alias("share_low"), (upper / F.lit(rows)).alias("share_high"),
+        (F.col("estimate") >= need).alias("guaranteed"))

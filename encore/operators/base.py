@@ -10,11 +10,12 @@ from encore.model import Segment
 from encore.sources.tables import Dataset
 
 
-def distinct_payments(ds: Dataset, status: str | None = None) -> DataFrame:
+def distinct_payments(ds: Dataset, status: str | None = None, where=None) -> DataFrame:
     """Payments with repeated rows (same ``payment_id``) collapsed to one.
 
-    ``status`` keeps only that normalized status; the filter runs before the
-    de-duplication shuffle so that only matching rows move.  Repeats are exact
+    ``status`` keeps only that normalized status and ``where`` adds any other
+    row predicate; both run before the de-duplication shuffle, so that only
+    matching rows move and Parquet can skip the rest at the scan.  Repeats are exact
     copies, so which copy survives does not matter.  The de-duplication
     shuffles on ``payment_id``, which is spread evenly whatever the skew of
     subscriptions or customers.
@@ -22,6 +23,8 @@ def distinct_payments(ds: Dataset, status: str | None = None) -> DataFrame:
     pay = ds.payments
     if status is not None:
         pay = pay.where(norm_status("status") == F.lit(status))
+    if where is not None:
+        pay = pay.where(where)
     return pay.dropDuplicates(["payment_id"])
 
 

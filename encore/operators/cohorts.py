@@ -96,29 +96,27 @@ def retention_matrix(ds: Dataset, as_of, seg: Segment = ALL, horizon: int = 6) -
     for k in range(1, horizon + 1):
         pct = F.concat(half_up_ratio(F.col(f"_m{k}") * 100, "cohort_size", 1).cast("string"), F.lit("%"))
         cells.append(F.when(F.col(f"_m{k}") > 0, pct).otherwise(F.lit("—")).alias(f"month_{k}"))
-    labels = _segment_labels(ds, seg)
-    return grid.withColumn("_one", F.lit(1)).join(F.broadcast(labels), "_one").select(
-        F.date_format("cohort", "yyyy-MM").alias("cohort"), "country", "plan", "cohort_size",
+    country, plan = _segment_labels(ds, seg)
+    return grid.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"), F.lit(country).cast("string").alias("country"),
+        F.lit(plan).cast("string").alias("plan"), "cohort_size",
         F.lit("100.0%").alias("month_0"), *cells)
 
 
-def _segment_labels(ds: Dataset, seg: Segment) -> DataFrame:
-    """One row with the segment's country and plan labels (GLOBAL / ALL when unset)."""
-    spark = ds.spark
-    base = spark.range(1).select(F.lit(1).alias("_one"))
-    if seg.market_id is None:
-        base = base.withColumn("country", F.lit("GLOBAL"))
-    else:
-        m = ds.catalog("markets").where(F.col("market_id") == seg.market_id).groupBy(
-            F.lit(1).alias("_one")).agg(F.max("country").alias("country"))
-        base = base.join(m, "_one", "left")
-    if seg.plan_id is None:
-        base = base.withColumn("plan", F.lit("ALL"))
-    else:
-        p = ds.catalog("plans").where(F.col("plan_id") == seg.plan_id).groupBy(
-            F.lit(1).alias("_one")).agg(F.max("plan_name").alias("plan"))
-        base = base.join(p, "_one", "left")
-    return base
+def _segment_labels(ds: Dataset, seg: Segment) -> tuple[str | None, str | None]:
+    """The segment's country and plan labels (GLOBAL / ALL when unset).
+
+    A set filter is looked up in its catalog table: one value from a fixed-size
+    dimension, read on the driver.
+    """
+    country, plan = "GLOBAL", "ALL"
+    if seg.market_id is not None:
+        row = ds.catalog("markets").where(F.col("market_id") == seg.market_id).select("country").first()
+        country = row[0] if row else None
+    if seg.plan_id is not None:
+        row = ds.catalog("plans").where(F.col("plan_id") == seg.plan_id).select("plan_name").first()
+        plan = row[0] if row else None
+    return country, plan
 
 
 def retention_all_segments(ds: Dataset, as_of, horizon: int = 6) -> DataFrame:

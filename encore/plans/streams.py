@@ -82,19 +82,32 @@ def stream_session_starts_hourly(spark: SparkSession, data_dir: str, target: str
 
 
 def stream_session_counts_late_drop(spark: SparkSession, data_dir: str, target: str | None = None,
-                                    lateness: str = "1 hour", max_files_per_trigger: int | None = None,
+                                    lateness_seconds: int = 3600, max_files_per_trigger: int | None = None,
                                     folder: bool = False) -> DataFrame:
-    """Hourly session counts, rows more than ``lateness`` behind the latest start dropped."""
+    """Hourly session counts; rows arriving over ``lateness_seconds`` behind the latest start seen are dropped.
+
+    The latest start seen is carried from batch to batch in a one-row-per-batch
+    log; dropped rows are kept in ``<target>/late`` for inspection.
+    """
     target = target or work_dir(spark, "sessions_late")
-    log = BatchLog(f"{target}/updates", _schema("hour timestamp_ntz, sessions bigint"))
-    source = (stream_table(spark, data_dir, "sessions", max_files_per_trigger, folder))
+    counts = BatchLog(f"{target}/counts", _schema("hour timestamp_ntz, sessions bigint"))
+    marks = BatchLog(f"{target}/latest", _schema("latest timestamp_ntz"))
+    late = BatchLog(f"{target}/late", SCHEMAS["sessions"])
+    source = stream_table(spark, data_dir, "sessions", max_files_per_trigger, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        batch = batch.persist()
+        seen = marks.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        on_time, dropped = ss.split_late(batch, seen, lateness_seconds)
+        counts.write(ss.hourly_counts(on_time), batch_id)
+        late.write(dropped, batch_id)
+        newest = batch.agg(F.max("started_at")).first()[0]
+        latest = max([t for t in (seen, newest) if t is not None], default=None)
+        marks.write(spark.createDataFrame([(latest,)], "latest timestamp_ntz"), batch_id)
+        batch.unpersist()
 
-    run_available(ss.hourly_counts_dropping_late(source, lateness), handle, f"{target}/_checkpoint", "update")
-    return log.read(spark).groupBy("hour").agg(
-        F.max_by("sessions", "batch_id").cast("bigint").alias("sessions"))
+    run_available(source, handle, f"{target}/_checkpoint")
+    return counts.read(spark).groupBy("hour").agg(F.sum("sessions").cast("bigint").alias("sessions"))
 
 
 def stream_payment_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

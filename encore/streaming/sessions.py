@@ -28,17 +28,22 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
 
 
-def hourly_counts_dropping_late(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Hourly session counts; rows more than ``lateness`` behind the latest start are dropped.
-
-    Watermarks need a zoned timestamp, so the wall-clock start is read as UTC
-    (the session time zone).  The watermark trails the largest start seen by
-    ``lateness``; in
-    update mode Spark discards rows older than it and the hourly state it no
-    longer needs.
+def split_late(batch: DataFrame, latest_seen, lateness_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Split one micro-batch into on-time and late rows.
+
+    ``latest_seen`` is the largest ``started_at`` of all earlier batches (None
+    before the first); rows more than ``lateness_seconds`` behind it are late.
+    This is the event-time watermark at micro-batch granularity, applied to the
+    raw rows so that late ones can be counted and kept aside.
     """
-    timed = stream.withColumn("_t", F.col("started_at").cast("timestamp"))
-    return (timed.withWatermark("_t", lateness)
-            .groupBy(F.window("_t", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("sessions"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "sessions"))
+    if latest_seen is None:
+        return batch, batch.limit(0)
+    threshold = F.lit(latest_seen) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+    on_time = F.col("started_at") >= threshold
+    return batch.where(on_time), batch.where(~on_time)
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Sessions per hour of ``started_at``."""
+    return rows.groupBy(F.date_trunc("hour", "started_at").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"))

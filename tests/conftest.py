@@ -9,7 +9,8 @@ from encore.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("encore-tests", master="local[4]", shuffle_partitions=4,
-                      **{"spark.driver.memory": "4g"})
+                      **{"spark.driver.memory": "4g", "spark.sql.debug.maxToStringFields": "1000",
+                         "spark.sql.maxMetadataStringLength": "1000"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-ckpt-"))
     yield s
