@@ -22,14 +22,12 @@ def approx_monthly_active(ds: Dataset, as_of, rsd: float = 0.01) -> DataFrame:
     Columns: month, active_customers (double).
     """
     cutoff = month_start(as_date(as_of))
-    paid = (ds.payments.where(norm_status("status") == "succeeded")
+    paid = (ds.payments.where((norm_status("status") == "succeeded") & (F.col("payment_date") < cutoff))
             .select("subscription_id", month_start("payment_date").alias("month"))
-            .where(F.col("month") < cutoff)
             .join(ds.subscriptions.select("subscription_id", "customer_id"), "subscription_id")
             .select("customer_id", "month"))
-    listened = (ds.activity.where(F.col("minutes") > 0)
-                .select("customer_id", month_start("activity_date").alias("month"))
-                .where(F.col("month") < cutoff))
+    listened = (ds.activity.where((F.col("minutes") > 0) & (F.col("activity_date") < cutoff))
+                .select("customer_id", month_start("activity_date").alias("month")))
     return paid.unionByName(listened).groupBy("month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"))
 

@@ -54,13 +54,3 @@ def spine_bounds(ds: Dataset):
     """The last spine month, as a Python date (one scalar aggregate)."""
     row = ds.subscriptions.agg(F.max(month_start("start_date")).alias("m")).first()
     return row["m"] if row else None
-
-
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast; it is a global aggregate, so its size is
-    one row by construction.
-    """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")

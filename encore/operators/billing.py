@@ -30,7 +30,7 @@ def revenue_split(df: DataFrame, amount: str = "amount", royalty: str = ROYALTY_
 
 def price_list(ds: Dataset) -> DataFrame:
     """Distinct (plan_id, market_id, price) rows; repeated catalog rows are copies."""
-    return ds.catalog("plan_prices").dropDuplicates(["plan_id", "market_id"])
+    return ds.small_side("plan_prices", ds.table("plan_prices").dropDuplicates(["plan_id", "market_id"]))
 
 
 def resolve_prices(ds: Dataset) -> DataFrame:
@@ -41,7 +41,7 @@ def resolve_prices(ds: Dataset) -> DataFrame:
     """
     subs = ds.subscriptions.select("subscription_id", "customer_id", "plan_id", "start_date", "end_date")
     cust = ds.customers.select("customer_id", "market_id")
-    prices = F.broadcast(price_list(ds))
+    prices = price_list(ds)
     markets = ds.catalog("markets").select("market_id", "currency")
     return (subs.join(cust, "customer_id").join(prices, ["plan_id", "market_id"])
             .join(markets, "market_id"))
@@ -84,8 +84,8 @@ def billing_reconciliation(ds: Dataset, as_of) -> DataFrame:
     cut = as_date(as_of)
     due = billing_schedule(ds, as_of).where(F.col("charge_date") <= cut).withColumn(
         "month", month_start("charge_date"))
-    pay = ds.payments.select("payment_id", "subscription_id", month_start("payment_date").alias("month"),
-                             norm_status("status").alias("st"))
+    pay = ds.payments.where(F.col("payment_date") < F.add_months(month_start(cut), 1)).select(
+        "payment_id", "subscription_id", month_start("payment_date").alias("month"), norm_status("status").alias("st"))
     per_month = pay.where(F.col("st").isin("succeeded", "failed")).groupBy("subscription_id", "month").agg(
         F.bool_or(F.col("st") == "succeeded").alias("collected"),
         F.count_distinct(F.when(F.col("st") == "failed", F.col("payment_id"))).alias("failed_attempts"))

@@ -22,7 +22,11 @@ from encore.sources.tables import Dataset
 
 
 def covered_months(subs: DataFrame, spine: DataFrame, last_month) -> DataFrame:
-    """One row per subscription and spine month start it covers (adds ``month``)."""
+    """One row per subscription and spine month start it covers (adds ``month``).
+
+    The spine holds one row per calendar month spanned by the data, so its
+    size is bounded by the calendar (a dozen rows a year) and it is broadcast.
+    """
     lo = first_month_start_from("start_date")
     hi = F.coalesce(F.least(month_start("end_date"), F.lit(last_month)), F.lit(last_month))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("interval 1 month")))

@@ -49,14 +49,12 @@ def active_months(ds: Dataset, as_of) -> DataFrame:
     payments and rows need no separate de-duplication.
     """
     cutoff = month_start(as_date(as_of))
-    paid = (ds.payments.where(norm_status("status") == "succeeded")
-            .select("subscription_id", month_start("payment_date").alias("month"))
-            .where(F.col("month") < cutoff).distinct()
+    paid = (ds.payments.where((norm_status("status") == "succeeded") & (F.col("payment_date") < cutoff))
+            .select("subscription_id", month_start("payment_date").alias("month")).distinct()
             .join(ds.subscriptions.select("subscription_id", "customer_id"), "subscription_id")
             .select("customer_id", "month"))
-    listened = (ds.activity.where(F.col("minutes") > 0)
-                .select("customer_id", month_start("activity_date").alias("month"))
-                .where(F.col("month") < cutoff))
+    listened = (ds.activity.where((F.col("minutes") > 0) & (F.col("activity_date") < cutoff))
+                .select("customer_id", month_start("activity_date").alias("month")))
     return paid.unionByName(listened).distinct()
 
 
@@ -156,15 +154,13 @@ def monthly_active(ds: Dataset, as_of) -> DataFrame:
     serves all three counts.  Columns: month, active_customers, payers, listeners.
     """
     cutoff = month_start(as_date(as_of))
-    paid = (ds.payments.where(norm_status("status") == "succeeded")
-            .select("subscription_id", month_start("payment_date").alias("month"))
-            .where(F.col("month") < cutoff).distinct()
+    paid = (ds.payments.where((norm_status("status") == "succeeded") & (F.col("payment_date") < cutoff))
+            .select("subscription_id", month_start("payment_date").alias("month")).distinct()
             .join(ds.subscriptions.select("subscription_id", "customer_id"), "subscription_id")
             .select("customer_id", "month", F.lit(True).alias("pays"), F.lit(False).alias("listens")))
-    listened = (ds.activity.where(F.col("minutes") > 0)
-                .select("customer_id", month_start("activity_date").alias("month"))
-                .where(F.col("month") < cutoff)
-                .select("customer_id", "month", F.lit(False).alias("pays"), F.lit(True).alias("listens")))
+    listened = (ds.activity.where((F.col("minutes") > 0) & (F.col("activity_date") < cutoff))
+                .select("customer_id", month_start("activity_date").alias("month"),
+                        F.lit(False).alias("pays"), F.lit(True).alias("listens")))
     per = paid.unionByName(listened).groupBy("customer_id", "month").agg(
         F.bool_or("pays").alias("pays"), F.bool_or("listens").alias("listens"))
     return per.groupBy("month").agg(

@@ -26,11 +26,12 @@ def validate_payments(ds: Dataset) -> tuple[DataFrame, DataFrame]:
     ``reasons`` array.
     """
     pay = distinct_payments(ds).withColumns({"status": norm_status("status"), "currency": norm_currency("currency")})
-    currencies = ds.catalog("markets").select(norm_currency("currency").alias("currency")).distinct().withColumn(
-        "_cur_ok", F.lit(True))
-    methods = ds.catalog("payment_methods").select("method_id").distinct().withColumn("_method_ok", F.lit(True))
+    currencies = ds.small_side("markets", ds.table("markets").select(
+        norm_currency("currency").alias("currency")).distinct().withColumn("_cur_ok", F.lit(True)))
+    methods = ds.small_side("payment_methods", ds.table("payment_methods").select("method_id").distinct()
+                            .withColumn("_method_ok", F.lit(True)))
     subs = ds.subscriptions.select("subscription_id").distinct().withColumn("_sub_ok", F.lit(True))
-    flagged = (pay.join(F.broadcast(currencies), "currency", "left").join(F.broadcast(methods), "method_id", "left")
+    flagged = (pay.join(currencies, "currency", "left").join(methods, "method_id", "left")
                .join(subs, "subscription_id", "left"))
     reasons = F.array_compact(F.array(
         F.when(~F.coalesce(F.col("status").isin(*PAYMENT_STATUSES), F.lit(False)), F.lit("invalid_status")),

@@ -121,12 +121,20 @@ class Dataset:
                 self._frames[name] = load_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def catalog(self, name: str) -> DataFrame:
-        """A catalog table, broadcast when its checked size allows it."""
-        df = self.table(name)
+    def is_small(self, name: str) -> bool:
+        """Whether catalog ``name`` holds at most ``CATALOG_BROADCAST_MAX_ROWS`` rows (checked once)."""
         if name not in self._small:
+            df = self.table(name)
             self._small[name] = df.limit(CATALOG_BROADCAST_MAX_ROWS + 1).count() <= CATALOG_BROADCAST_MAX_ROWS
-        return F.broadcast(df) if self._small[name] else df
+        return self._small[name]
+
+    def catalog(self, name: str) -> DataFrame:
+        """A catalog table, broadcast when its checked size allows it."""
+        return self.small_side(name, self.table(name))
+
+    def small_side(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, derived from catalog ``name`` and no larger, broadcast when the catalog is small."""
+        return F.broadcast(df) if self.is_small(name) else df
 
     def with_table(self, name: str, df: DataFrame) -> "Dataset":
         frames = dict(self._frames)
