@@ -37,14 +37,18 @@ def activity_feed_stream_load(spark: SparkSession, data_dir: str, target: str |
     base_next = next_id(ds.activity, "activity_id")
     loaded_log = BatchLog(f"{target}/activity", SCHEMAS["activity"])
     rejected_log = BatchLog(f"{target}/rejected", sa.DELIVERY_SCHEMA)
-    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"), ds.customers, ds.activity)
+    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"))
+    customers, activity = ds.customers, ds.activity
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # days loaded by earlier micro-batches are already rejected by the stream's state
+        settled = sa.settle_batch(batch, customers, activity).persist()
         earlier = loaded_log.read(spark).where(F.col("batch_id") < batch_id)
         start = max(base_next, next_id(earlier, "activity_id"))
-        loaded_log.write(sa.number_loaded(batch, start), batch_id)
-        rejected_log.write(batch.where(F.col("outcome") == "rejected"), batch_id)
+        loaded_log.write(sa.number_loaded(settled, start), batch_id)
+        rejected_log.write(settled.where(F.col("outcome") == "rejected"), batch_id)
+        settled.unpersist()
         batch.unpersist()
 
     run_available(stream, handle, f"{target}/_checkpoint")
@@ -57,7 +61,7 @@ def stream_daily_minutes_by_market(spark: SparkSession, data_dir: str, target: s
     ds = Dataset(spark, data_dir)
     log = BatchLog(f"{target}/partials", _schema(
         "activity_date date, market_id smallint, listeners bigint, minutes bigint"))
-    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"), ds.customers)
+    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"))
     customers = ds.customers
 
     def handle(batch: DataFrame, batch_id: int) -> None:

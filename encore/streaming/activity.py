@@ -29,49 +29,73 @@ _COLS = [f.name for f in DELIVERY_SCHEMA.fields]
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    bad = rows[rows["reason"].notna()].assign(outcome="rejected")
-    good = rows[rows["reason"].isna()]
-    parts = [bad]
-    if len(good):
-        if state.exists:
-            parts.append(good.assign(outcome="rejected", reason="later_delivery"))
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    records = rows.to_dict("records")
+    claimed = state.exists
+    valid = [r for r in records if r["reason"] is None or r["reason"] != r["reason"]]
+    winner = None
+    if valid and not claimed:
+        # earliest delivery wins; among equal times the larger minutes
+        winner = min(range(len(valid)), key=lambda i: (valid[i]["received_at"], -valid[i]["minutes"]))
+        state.update((True,))
+    out = []
+    for r in records:
+        if r["reason"] is None or r["reason"] != r["reason"]:
+            if winner is not None and r is valid[winner]:
+                out.append({**r, "tracks": int(r["minutes"]) // 3, "outcome": "loaded", "reason": None})
+            else:
+                out.append({**r, "outcome": "rejected", "reason": "later_delivery"})
         else:
-            good = good.sort_values(["received_at", "minutes"], ascending=[True, False], kind="mergesort")
-            first = good.iloc[:1].assign(outcome="loaded")
-            first = first.assign(tracks=(first["minutes"].astype("int64") // 3))
-            parts.append(first)
-            parts.append(good.iloc[1:].assign(outcome="rejected", reason="later_delivery"))
-            state.update((True,))
-    out = pd.concat(parts, ignore_index=True)
-    for c in ("minutes", "tracks"):
-        out[c] = out[c].astype("Int16")
-    yield out[_COLS]
-
-
-def classify_deliveries(feed: DataFrame, customers: DataFrame, loaded_keys: DataFrame | None = None) -> DataFrame:
-    """Tag each streamed delivery as loaded or rejected (with a reason).
-
-    ``feed`` is a stream of activity_feed rows; ``customers`` and
-    ``loaded_keys`` (customer-days already stored, optional) are static
-    tables joined to the stream.  Output columns: the feed columns plus
+            out.append({**r, "outcome": "rejected"})
+    frame = pd.DataFrame.from_records(out, columns=_COLS)
+    yield frame.astype({"minutes": "Int16", "tracks": "Int16"})
+
+
+def classify_deliveries(feed: DataFrame) -> DataFrame:
+    """Tag each streamed delivery as the first valid one of its customer-day or a rejected one.
+
+    Only row-level checks (null or negative minutes) run before the state, so
+    an invalid row never claims its customer-day.  Checks that hold for a whole
+    customer-day alike (unknown customer, day already stored) are applied per
+    micro-batch by ``settle_batch``, where the stored tables can be read for
+    just the dates of the batch.  Output columns: the feed columns plus
     ``outcome`` and ``reason``.
     """
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    tagged = feed.join(known, "customer_id", "left")
-    checks = [F.when(F.col("minutes").isNull(), F.lit("null_minutes")),
-              F.when(F.col("minutes") < 0, F.lit("negative_minutes")),
-              F.when(F.col("_known").isNull(), F.lit("unknown_customer"))]
-    if loaded_keys is not None:
-        keys = loaded_keys.select("customer_id", "activity_date").distinct().withColumn("_loaded", F.lit(True))
-        tagged = tagged.join(keys, ["customer_id", "activity_date"], "left")
-        checks.append(F.when(F.col("_loaded").isNotNull(), F.lit("day_already_loaded")))
-    reason = F.concat_ws(",", F.array_compact(F.array(*checks)))
-    tagged = tagged.withColumn("reason", F.when(reason != "", reason)).withColumn("outcome", F.lit(None).cast("string"))
+    reason = (F.when(F.col("minutes").isNull(), F.lit("null_minutes"))
+              .when(F.col("minutes") < 0, F.lit("negative_minutes")))
+    tagged = feed.withColumn("reason", reason).withColumn("outcome", F.lit(None).cast("string"))
     return tagged.select(*_COLS).groupBy("customer_id", "activity_date").applyInPandasWithState(
         _first_delivery, DELIVERY_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+def settle_batch(batch: DataFrame, customers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Apply the customer-day checks to one micro-batch of classified deliveries.
+
+    A loaded row whose customer is unknown, or whose day is already in
+    ``stored``, becomes rejected.  ``stored`` is read only between the
+    smallest and largest date of the batch, so the date filter reaches the
+    scan.
+    """
+    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    out = batch.join(known, "customer_id", "left")
+    checks = [F.when(F.col("_known").isNull(), F.lit("unknown_customer"))]
+    if stored is not None:
+        lo, hi = batch.agg(F.min("activity_date"), F.max("activity_date")).first()
+        if lo is not None:
+            keys = (stored.where(F.col("activity_date").between(F.lit(lo), F.lit(hi)))
+                    .select("customer_id", "activity_date").distinct().withColumn("_stored", F.lit(True)))
+            out = out.join(keys, ["customer_id", "activity_date"], "left")
+            checks.append(F.when(F.col("_stored").isNotNull(), F.lit("day_already_loaded")))
+    late_reason = F.concat_ws(",", F.array_compact(F.array(*checks)))
+    loaded = F.col("outcome") == "loaded"
+    failed = loaded & (late_reason != "")
+    return out.select(
+        "customer_id", "activity_date", "minutes", "tracks", "received_at",
+        F.when(failed, F.lit("rejected")).otherwise(F.col("outcome")).alias("outcome"),
+        F.when(failed, late_reason).otherwise(F.col("reason")).alias("reason"))
+
+
 def number_loaded(batch: DataFrame, start: int) -> DataFrame:
     """Give a micro-batch's loaded customer-days ids from ``start``, in (customer, date) order."""
     loaded = batch.where(F.col("outcome") == "loaded").select("customer_id", "activity_date", "minutes", "tracks")
@@ -80,7 +104,11 @@ def number_loaded(batch: DataFrame, start: int) -> DataFrame:
 
 
 def daily_minutes_partials(batch: DataFrame, customers: DataFrame) -> DataFrame:
-    """Listeners and minutes per (activity_date, market_id) of one micro-batch's loaded rows."""
+    """Listeners and minutes per (activity_date, market_id) of one micro-batch's loaded rows.
+
+    The inner join with customers both attaches the market and drops
+    deliveries of unknown customers.
+    """
     loaded = batch.where(F.col("outcome") == "loaded").join(customers.select("customer_id", "market_id"), "customer_id")
     return loaded.groupBy("activity_date", "market_id").agg(
         F.count(F.lit(1)).alias("listeners"), F.sum("minutes").cast("bigint").alias("minutes"))
