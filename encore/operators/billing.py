@@ -192,3 +192,32 @@ def royalty_payout_by_month(ds: Dataset) -> DataFrame:
         F.sum("amount").cast("decimal(38,2)").alias("gross"),
         F.sum("royalty").cast("decimal(38,2)").alias("royalty"),
         F.sum("margin").cast("decimal(38,2)").alias("margin"))
+
+
+def payment_retry_recovery(ds: Dataset, days: int = 7) -> DataFrame:
+    """Failed payments recovered by a succeeded payment of the same subscription within ``days``.
+
+    A failure on day ``d`` counts as recovered when the subscription has a
+    succeeded payment dated ``d`` through ``d + days``.  The range condition
+    is joined through date buckets of ``days + 1`` days: each failure looks in
+    its own bucket and the next, so a subscription with a long history is
+    split by time instead of meeting all of its payments at once.
+    Columns: month (of the failure), failed_payments, recovered, recovery_pct,
+    avg_days_to_recover.
+    """
+    width = days + 1
+    epoch = F.lit("1970-01-01").cast("date")
+    failed = distinct_payments(ds, "failed").select("payment_id", "subscription_id", F.col("payment_date").alias("f_date"))
+    paid = (distinct_payments(ds, "succeeded").select("subscription_id", F.col("payment_date").alias("s_date"))
+            .distinct().withColumn("bucket", F.floor(F.datediff("s_date", epoch) / width)))
+    probes = failed.withColumn("bucket", F.explode(F.array(
+        F.floor(F.datediff("f_date", epoch) / width), F.floor(F.datediff("f_date", epoch) / width) + 1)))
+    hits = probes.join(paid, ["subscription_id", "bucket"]).where(
+        (F.col("s_date") >= F.col("f_date")) & (F.col("s_date") <= F.date_add("f_date", days)))
+    first = hits.groupBy("payment_id").agg(F.min(F.datediff("s_date", "f_date")).alias("_wait"))
+    per = failed.join(first, "payment_id", "left").groupBy(month_start("f_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("failed_payments"), F.count("_wait").alias("recovered"),
+        F.avg("_wait").cast("double").alias("avg_days_to_recover"))
+    return per.select("month", "failed_payments", "recovered",
+                      half_up_ratio(F.col("recovered") * 100, "failed_payments", 2).cast("decimal(5,2)")
+                      .alias("recovery_pct"), "avg_days_to_recover")

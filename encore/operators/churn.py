@@ -198,3 +198,40 @@ def cohort_ltv(ds: Dataset, seg: Segment = ALL) -> DataFrame:
     return per.select(
         F.date_format("cohort", "yyyy-MM").alias("cohort"), "customers", "revenue",
         half_up_ratio(cents("revenue"), F.col("customers") * 100, 2).alias("avg_ltv"))
+
+
+def mrr_movements(ds: Dataset, seg: Segment = ALL) -> DataFrame:
+    """Month-start MRR bridge: opening, new, expansion, contraction, churned and closing MRR.
+
+    For each spine month whose previous calendar month is also in the spine,
+    every customer's month-start MRR (as in ``monthly_mrr``) is compared with
+    the month before: customers appearing bring new MRR, customers gone take
+    churned MRR, and the rest expand or contract.  The two months are brought
+    together by tagging and grouping, not by a full outer join.
+    Columns: month (yyyy-MM), opening_mrr, new_mrr, expansion_mrr,
+    contraction_mrr, churned_mrr, closing_mrr.
+    """
+    spine = month_spine(ds)
+    monthly = monthly_mrr(ds, seg)
+    cur = monthly.select("customer_id", "month", F.col("mrr").alias("cur"),
+                         F.lit(None).cast("decimal(38,6)").alias("prev"))
+    prev = monthly.select("customer_id", F.add_months("month", 1).alias("month"),
+                          F.lit(None).cast("decimal(38,6)").alias("cur"), F.col("mrr").alias("prev"))
+    both = spine.join(F.broadcast(spine.select(F.add_months("month", 1).alias("month"))), "month", "left_semi")
+    pairs = (cur.unionByName(prev).join(F.broadcast(both), "month", "left_semi")
+             .groupBy("customer_id", "month").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev")))
+    zero = F.lit(0).cast("decimal(38,6)")
+    c, p = F.col("cur"), F.col("prev")
+
+    def total(expr):
+        return F.coalesce(F.sum(expr), zero).cast("decimal(38,6)")
+
+    out = pairs.groupBy("month").agg(
+        total(p).alias("opening_mrr"),
+        total(F.when(p.isNull(), c)).alias("new_mrr"),
+        total(F.when(p.isNotNull() & c.isNotNull() & (c > p), c - p)).alias("expansion_mrr"),
+        total(F.when(p.isNotNull() & c.isNotNull() & (c < p), p - c)).alias("contraction_mrr"),
+        total(F.when(c.isNull(), p)).alias("churned_mrr"),
+        total(c).alias("closing_mrr"))
+    return out.select(F.date_format("month", "yyyy-MM").alias("month"), "opening_mrr", "new_mrr",
+                      "expansion_mrr", "contraction_mrr", "churned_mrr", "closing_mrr")

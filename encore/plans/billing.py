@@ -153,3 +153,25 @@ SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, upper(trim(curr
 FROM {_DPAY} WHERE lower(trim(status)) = 'succeeded'
 GROUP BY ALL
 """
+
+
+def payment_retry_recovery(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Share of failed payments recovered by a success within ``days``, per month."""
+    return bl.payment_retry_recovery(Dataset(spark, data_dir), days)
+
+
+PAYMENT_RETRY_RECOVERY_SQL = f"""
+WITH f AS (SELECT DISTINCT payment_id, subscription_id, payment_date FROM payments
+           WHERE lower(trim(status)) = 'failed'),
+s AS (SELECT DISTINCT subscription_id, payment_date FROM payments WHERE lower(trim(status)) = 'succeeded'),
+w AS (SELECT f.payment_id, f.payment_date,
+             (SELECT min(s.payment_date - f.payment_date) FROM s WHERE s.subscription_id = f.subscription_id
+                AND s.payment_date BETWEEN f.payment_date AND f.payment_date + 7) AS wait
+      FROM f)
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(*) AS failed_payments,
+       count(wait) AS recovered,
+       CAST(CAST((2 * 10000 * count(wait) + count(*)) // (2 * count(*)) AS DECIMAL(38,0))
+            * CAST(0.01 AS DECIMAL(5,2)) AS DECIMAL(5,2)) AS recovery_pct,
+       avg(wait)::DOUBLE AS avg_days_to_recover
+FROM w GROUP BY 1
+"""

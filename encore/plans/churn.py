@@ -208,3 +208,27 @@ SELECT strftime(cohort, '%Y-%m') AS cohort, count(*) AS customers,
 FROM cohorts c LEFT JOIN cust_rev r ON r.customer_id = c.customer_id
 GROUP BY cohort ORDER BY cohort
 """
+
+
+def mrr_movements(spark: SparkSession, data_dir: str, market_id=None, plan_id=None) -> DataFrame:
+    """Monthly MRR bridge from one month start to the next, ordered by month."""
+    return ch.mrr_movements(Dataset(spark, data_dir), Segment(market_id, plan_id)).orderBy("month")
+
+
+MRR_MOVEMENTS_SQL = f"""
+WITH {_MONTHLY},
+pairs AS (
+  SELECT coalesce(c.month, CAST(p.month + INTERVAL 1 MONTH AS DATE)) AS month, c.mrr AS cur, p.mrr AS prev
+  FROM monthly c FULL OUTER JOIN monthly p
+    ON p.customer_id = c.customer_id AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = c.month),
+kept AS (SELECT * FROM pairs WHERE month IN (SELECT month FROM spine)
+           AND CAST(month - INTERVAL 1 MONTH AS DATE) IN (SELECT month FROM spine))
+SELECT strftime(month, '%Y-%m') AS month,
+       CAST(coalesce(sum(prev), 0) AS DECIMAL(38,6)) AS opening_mrr,
+       CAST(coalesce(sum(cur) FILTER (WHERE prev IS NULL), 0) AS DECIMAL(38,6)) AS new_mrr,
+       CAST(coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0) AS DECIMAL(38,6)) AS expansion_mrr,
+       CAST(coalesce(sum(prev - cur) FILTER (WHERE cur < prev), 0) AS DECIMAL(38,6)) AS contraction_mrr,
+       CAST(coalesce(sum(prev) FILTER (WHERE cur IS NULL), 0) AS DECIMAL(38,6)) AS churned_mrr,
+       CAST(coalesce(sum(cur), 0) AS DECIMAL(38,6)) AS closing_mrr
+FROM kept GROUP BY month ORDER BY month
+"""

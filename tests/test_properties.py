@@ -31,6 +31,20 @@ def test_churn_by_market_equals_filtered_report(ds):
     assert sorted(by.collect()) == sorted(one.collect())
 
 
+def test_mrr_bridge_balances(ds):
+    for r in churn.mrr_movements(ds).collect():
+        assert r["opening_mrr"] + r["new_mrr"] + r["expansion_mrr"] - r["contraction_mrr"] - r["churned_mrr"] == \
+            r["closing_mrr"]
+
+
+def test_recovered_never_exceeds_failed(ds):
+    from encore.operators.billing import payment_retry_recovery
+    out = payment_retry_recovery(ds)
+    assert out.where("recovered > failed_payments").count() == 0
+    total = out.agg(F.sum("failed_payments")).first()[0]
+    assert total == ds.payments.where(F.lower(F.trim("status")) == "failed").select("payment_id").distinct().count()
+
+
 def test_retention_never_exceeds_cohort(ds):
     seg = cohorts.retention_all_segments(ds, AS_OF)
     assert seg.where("active_customers > cohort_size").count() == 0
