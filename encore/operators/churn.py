@@ -46,7 +46,7 @@ def active_at_month_start(ds: Dataset, seg: Segment = ALL) -> DataFrame:
     return covered_months(subs, spine, last).select("month", "customer_id").distinct()
 
 
-def _flag_lost(active: DataFrame, spine: DataFrame, keys: list[str]) -> DataFrame:
+def _flag_lost(active: DataFrame, spine: DataFrame) -> DataFrame:
     """Mark customer-months not followed by the next calendar month.
 
     ``lead`` runs per customer over its distinct months, so a partition holds at
@@ -70,7 +70,7 @@ def customer_churn(ds: Dataset, seg: Segment = ALL) -> DataFrame:
     """
     spine = month_spine(ds)
     active = active_at_month_start(ds, seg)
-    flagged = _flag_lost(active, spine, ["customer_id"]).where("next_in_spine")
+    flagged = _flag_lost(active, spine).where("next_in_spine")
     per_month = flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count_if("lost").alias("lost_customers"))
@@ -85,7 +85,7 @@ def customer_churn_by_market(ds: Dataset) -> DataFrame:
     last = spine_bounds(ds)
     subs = subscriptions_of_customers(ds).select("customer_id", "market_id", "start_date", "end_date")
     active = covered_months(subs, spine, last).select("month", "customer_id", "market_id").distinct()
-    flagged = _flag_lost(active, spine, ["customer_id"]).where("next_in_spine")
+    flagged = _flag_lost(active, spine).where("next_in_spine")
     per_month = flagged.groupBy("market_id", "month").agg(
         F.count(F.lit(1)).alias("active_customers"), F.count_if("lost").alias("lost_customers"))
     markets = ds.catalog("markets").select("market_id", "country")
@@ -132,7 +132,7 @@ def monthly_mrr(ds: Dataset, seg: Segment = ALL) -> DataFrame:
 
 def _mrr_churn_rows(ds: Dataset, per_customer: DataFrame, keys: list[str]) -> DataFrame:
     spine = month_spine(ds)
-    flagged = _flag_lost(per_customer, spine, ["customer_id"])
+    flagged = _flag_lost(per_customer, spine)
     lost = F.col("lost") & F.col("next_in_spine")
     zero = F.lit(0).cast("decimal(38,6)")
     agg = flagged.groupBy(*keys, "month").agg(

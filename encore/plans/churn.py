@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.model import Segment
 from encore.operators import churn as ch
 from encore.operators.base import month_spine as _spine
-from encore.operators.base import subscriptions_of_customers
 from encore.sources.tables import Dataset
 
 
