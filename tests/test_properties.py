@@ -1,5 +1,6 @@
 """Laws the reports must obey on the shared tables, and approximation bounds."""
 
+import datetime as dt
 import math
 import os
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from encore.model import Segment
 from encore.operators import approx, churn, cohorts, ml, risk, spells
 from encore.operators.ids import assign_ids
-from encore.sources.tables import Dataset
+from encore.sources.tables import SCHEMAS, Dataset
 
 AS_OF = "2026-06-18"
 
@@ -145,3 +146,48 @@ def test_odd_data_runs(spark, odd):
     ds = Dataset(spark, odd)
     assert churn.customer_churn(ds).count() > 0
     assert os.path.isdir(odd)
+
+
+def _merge_by_hand(periods, as_of):
+    """Plain sort-and-sweep interval merging, the definition the spells follow."""
+    cut = dt.date.fromisoformat(as_of)
+    by_customer = {}
+    for cust, start, end in periods:
+        if end is not None and end < start:
+            continue
+        by_customer.setdefault(cust, []).append((start, end if end is not None else max(start, cut), end is None))
+    out = set()
+    for cust, ps in by_customer.items():
+        ps.sort()
+        cur = None
+        for s, e, is_open in ps:
+            if cur and s <= cur[1] + dt.timedelta(days=1):
+                cur = [cur[0], max(cur[1], e), cur[2] + 1, cur[3] or is_open]
+            else:
+                if cur:
+                    out.add((cust, *cur))
+                cur = [s, e, 1, is_open]
+        out.add((cust, *cur))
+    return out
+
+
+def test_spells_match_sweep_with_a_hot_customer(spark):
+    # Made-up periods: customer 1 holds most rows (nested, repeated, touching,
+    # back-to-back and gapped periods); others cover open ends, a reversed
+    # period and a period ending on the day it starts.
+    d = dt.date
+    base = d(2020, 1, 1)
+    periods = []
+    for i in range(400):
+        s = base + dt.timedelta(days=(i * 37) % 900)
+        periods.append((1, s, s + dt.timedelta(days=(i * 13) % 20)))
+    periods += [(1, d(2024, 1, 1), d(2024, 1, 31)), (1, d(2024, 2, 1), d(2024, 2, 29)),
+                (1, d(2024, 3, 2), None), (1, d(2024, 3, 2), d(2024, 3, 2)),
+                (2, d(2026, 7, 1), None), (2, d(2025, 1, 1), d(2024, 12, 1)),
+                (3, d(2026, 1, 1), d(2026, 1, 1)), (3, d(2026, 1, 2), d(2026, 1, 2)),
+                (3, d(2026, 1, 4), d(2026, 2, 1)), (3, d(2026, 1, 4), d(2026, 2, 1))]
+    rows = [(n, c, 1, s, e, "active") for n, (c, s, e) in enumerate(periods, start=1)]
+    ds = Dataset.of(spark, subscriptions=spark.createDataFrame(rows, SCHEMAS["subscriptions"]))
+    got = {tuple(r) for r in spells.subscription_spells(ds, AS_OF).select(
+        "customer_id", "spell_start", "spell_end", "periods", "is_open").collect()}
+    assert got == _merge_by_hand(periods, AS_OF)
