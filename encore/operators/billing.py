@@ -110,14 +110,26 @@ def renewal_periods(terms: DataFrame, as_of) -> DataFrame:
     ``aggregate`` rather than summed.  Periods starting after ``as_of`` are
     dropped; the customer's last term, when kept and running at ``as_of``, is
     active with an open end, every other kept period is cancelled.
+
+    Only the terms that can start by ``as_of`` are gathered per customer: a
+    term of at least one month spans at least 28 days and the next starts a
+    day later, so term ``k`` starts at least ``29 * (k - 1)`` days after the
+    first start.  A customer's gathered list is thereby bounded by the days
+    between the first start and ``as_of``.  Customers holding a term under a
+    month keep all their terms.
     Columns: customer_id, term_index, period_start, period_end, status.
     """
     cut = as_date(as_of)
-    grouped = terms.groupBy("customer_id").agg(
+    stats = terms.groupBy("customer_id").agg(
         F.min("first_start").alias("first_start"),
+        F.max("term_index").cast("int").alias("last_index"),
+        F.min("term_months").alias("_shortest"))
+    can_start = ((F.col("_shortest") < 1)
+                 | ((F.col("term_index") - 1) * 29 <= F.datediff(cut, F.col("first_start"))))
+    reachable = terms.select("customer_id", "term_index", "term_months").join(stats, "customer_id").where(can_start)
+    grouped = reachable.groupBy("customer_id", "first_start", "last_index").agg(
         F.sort_array(F.collect_list(F.struct(F.col("term_index").cast("int").alias("i"),
-                                             F.col("term_months").cast("int").alias("m")))).alias("terms"),
-        F.max("term_index").cast("int").alias("last_index"))
+                                             F.col("term_months").cast("int").alias("m")))).alias("terms"))
 
     def step(acc, t):
         start = F.when(F.size(acc) == 0, F.col("first_start")).otherwise(

@@ -110,6 +110,38 @@ def test_renewal_last_term_running_is_active(spark):
     assert rows(out, "term_index", "period_end", "status") == [(1, D("2026-06-01"), "cancelled"), (2, None, "active")]
 
 
+def _fold_terms(first, months, as_of):
+    """Chain terms one by one in Python, clamping to the month's last day."""
+    import calendar
+    cut, out, start = D(as_of), [], first
+    for i, m in enumerate(months, start=1):
+        y, mo = divmod(start.month - 1 + m, 12)
+        y += start.year
+        end = dt.date(y, mo + 1, min(start.day, calendar.monthrange(y, mo + 1)[1]))
+        if start <= cut:
+            out.append((i, start, end))
+        start = end + dt.timedelta(days=1)
+    return out
+
+
+def test_renewal_chain_with_many_terms(spark):
+    # Made-up terms: customer 1 holds far more terms than can start by the
+    # cutoff, customer 2 has a zero-month term, customer 3 starts on a 31st.
+    months = {1: [1 + (i % 3) for i in range(3000)], 2: [1, 0, 2, 1], 3: [1] * 8}
+    firsts = {1: D("2020-03-31"), 2: D("2026-01-15"), 3: D("2025-10-31")}
+    data = [(c, firsts[c], i, m) for c, ms in months.items() for i, m in enumerate(ms, start=1)]
+    terms = spark.createDataFrame(data, "customer_id long, first_start date, term_index int, term_months int")
+    got = {(r[0], r[1], r[2], r[3]) for r in billing.renewal_periods(terms, AS_OF).select(
+        "customer_id", "term_index", "period_start", "period_end").collect()}
+    want = set()
+    for c, ms in months.items():
+        periods = _fold_terms(firsts[c], ms, AS_OF)
+        for i, s, e in periods:
+            running = i == len(ms) and s <= D(AS_OF) < e
+            want.add((c, i, s, None if running else e))
+    assert got == want
+
+
 def test_audits(spark):
     ds = golden(spark)
     assert audit.overlapping_subscriptions(ds).count() == 0
