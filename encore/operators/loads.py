@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,14 +118,24 @@ def select_activity_deliveries(feed: DataFrame, existing: DataFrame, customers:
         F.when(F.col("_known").isNull(), F.lit("unknown_customer")),
         F.when(F.col("_loaded").isNotNull(), F.lit("day_already_loaded"))))
     tagged = tagged.withColumn("reasons", first_reasons)
-    w = Window.partitionBy("customer_id", "activity_date").orderBy(
-        F.col("received_at").asc(), F.col("minutes").desc(), F.col("tracks").desc_nulls_last())
-    valid = tagged.where(F.size("reasons") == 0).withColumn("_rank", F.row_number().over(w))
     feed_cols = [f.name for f in SCHEMAS["activity_feed"].fields]
-    chosen = valid.where(F.col("_rank") == 1).select(
-        "customer_id", "activity_date", "minutes",
-        F.floor(F.col("minutes") / 3).cast("short").alias("tracks"))
-    later = valid.where(F.col("_rank") > 1).select(*feed_cols, F.array(F.lit("later_delivery")).alias("reasons"))
+    # Identical deliveries collapse to one row with a multiplicity before the
+    # per-key choice, and the choice itself is a ``min`` that combines
+    # map-side, so a customer-day delivered many times never lands whole in
+    # one task.
+    copies = tagged.where(F.size("reasons") == 0).groupBy(*feed_cols).agg(F.count(F.lit(1)).alias("_n"))
+    order = F.struct(F.col("received_at"), (-F.col("minutes").cast("int")).alias("_m"),
+                     F.col("tracks").isNull().alias("_tn"), (-F.col("tracks").cast("int")).alias("_t"))
+    best = copies.groupBy("customer_id", "activity_date").agg(
+        F.min(F.struct(order.alias("o"), F.col("minutes"))).alias("_best"))
+    chosen = best.select("customer_id", "activity_date", F.col("_best.minutes").alias("minutes"),
+                         F.floor(F.col("_best.minutes") / 3).cast("short").alias("tracks"))
+    ranked = copies.join(best.select("customer_id", "activity_date", F.col("_best.o").alias("_o")),
+                         ["customer_id", "activity_date"])
+    extra = F.when(order.eqNullSafe(F.col("_o")), F.col("_n") - 1).otherwise(F.col("_n"))
+    later = (ranked.withColumn("_k", extra).where(F.col("_k") > 0)
+             .select(*feed_cols, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
+             .select(*feed_cols, F.array(F.lit("later_delivery")).alias("reasons")))
     rejected = tagged.where(F.size("reasons") > 0).select(*feed_cols, "reasons").unionByName(later)
     return chosen, rejected
 

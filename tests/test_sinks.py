@@ -106,3 +106,25 @@ def test_late_sessions_are_dropped(spark, tmp_path):
                                                   folder=True)
     got = {r["hour"].hour: r["sessions"] for r in out.collect()}
     assert got == {10: 1, 12: 1, 13: 1}
+
+
+def test_delivery_choice_keeps_first_received_and_rejects_every_other_copy(spark):
+    # Made-up deliveries: one customer-day sent five times (three identical
+    # copies), ties on minutes broken by tracks, invalid and unknown rows.
+    from encore.operators.loads import select_activity_deliveries
+    from encore.sources.tables import SCHEMAS
+    d, t = dt.date(2026, 6, 1), dt.datetime(2026, 6, 2, 1, 0)
+    early = t - dt.timedelta(hours=1)
+    feed = [(1, d, 10, None, t), (1, d, 10, None, t), (1, d, 10, None, t), (1, d, 12, 3, t), (1, d, 5, 1, early),
+            (2, d, 7, 2, t), (2, d, 7, None, t), (2, d, None, 1, t), (3, d, -1, 0, t), (4, d, 4, 1, t)]
+    existing = spark.createDataFrame([(1, 4, d, 1, 0)], SCHEMAS["activity"])
+    customers = spark.createDataFrame([(c, f"c{c}@example.com", d, 1, 20) for c in (1, 2, 3)], SCHEMAS["customers"])
+    chosen, rejected = select_activity_deliveries(spark.createDataFrame(feed, SCHEMAS["activity_feed"]),
+                                                  existing, customers)
+    assert sorted(tuple(r) for r in chosen.collect()) == [(1, d, 5, 1), (2, d, 7, 2)]
+    got = sorted(((r.customer_id, r.minutes, r.tracks is None, tuple(r.reasons)) for r in rejected.collect()),
+                 key=repr)
+    assert got == sorted([(1, 10, True, ("later_delivery",))] * 3 + [(1, 12, False, ("later_delivery",)),
+                         (2, 7, True, ("later_delivery",)), (2, None, False, ("null_minutes",)),
+                         (3, -1, False, ("negative_minutes",)),
+                         (4, 4, False, ("unknown_customer", "day_already_loaded"))], key=repr)
