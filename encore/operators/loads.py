@@ -99,24 +99,42 @@ def read_payments_layout(spark: SparkSession, path: str, date_from=None, date_to
 ACTIVITY_COLUMNS = ["activity_id", "customer_id", "activity_date", "minutes", "tracks"]
 
 
-def select_activity_deliveries(feed: DataFrame, existing: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def date_range(df: DataFrame):
+    """Smallest and largest ``activity_date`` of ``df`` (``(None, None)`` when empty)."""
+    row = df.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def on_dates(df: DataFrame, lo, hi) -> DataFrame:
+    """Rows of ``df`` dated within ``[lo, hi]``; a plain predicate, so it reaches the Parquet scan."""
+    return df.where(F.col("activity_date").between(F.lit(lo), F.lit(hi)))
+
+
+def select_activity_deliveries(feed: DataFrame, existing: DataFrame, customers: DataFrame,
+                               claimed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Pick the customer-days to load from a delivery of daily listening.
 
     Rows with null or negative minutes or an unknown customer are rejected; a
-    customer-day already in ``existing`` is skipped; of the remaining rows of a
-    customer-day the one received first (ties: larger minutes) is loaded and
-    the others are rejected as later deliveries.  Returns ``(chosen, rejected)``:
-    ``chosen`` has customer_id, activity_date, minutes, tracks (= minutes div 3)
-    and ``rejected`` the feed columns plus ``reasons``.
+    customer-day already in ``existing`` is skipped; a customer-day in
+    ``claimed`` (loaded from an earlier part of the same feed) rejects the row
+    as a later delivery; of the remaining rows of a customer-day the one
+    received first (ties: larger minutes) is loaded and the others are
+    rejected as later deliveries.  Returns ``(chosen, rejected)``: ``chosen``
+    has customer_id, activity_date, minutes, tracks (= minutes div 3) and
+    ``rejected`` the feed columns plus ``reasons``.
     """
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     loaded = existing.select("customer_id", "activity_date").distinct().withColumn("_loaded", F.lit(True))
     tagged = feed.join(known, "customer_id", "left").join(loaded, ["customer_id", "activity_date"], "left")
-    first_reasons = F.array_compact(F.array(
-        F.when(F.col("minutes").isNull(), F.lit("null_minutes")),
-        F.when(F.col("minutes") < 0, F.lit("negative_minutes")),
-        F.when(F.col("_known").isNull(), F.lit("unknown_customer")),
-        F.when(F.col("_loaded").isNotNull(), F.lit("day_already_loaded"))))
+    checks = [F.when(F.col("minutes").isNull(), F.lit("null_minutes")),
+              F.when(F.col("minutes") < 0, F.lit("negative_minutes")),
+              F.when(F.col("_known").isNull(), F.lit("unknown_customer")),
+              F.when(F.col("_loaded").isNotNull(), F.lit("day_already_loaded"))]
+    if claimed is not None:
+        taken = claimed.select("customer_id", "activity_date").distinct().withColumn("_claimed", F.lit(True))
+        tagged = tagged.join(taken, ["customer_id", "activity_date"], "left")
+        checks.append(F.when(F.col("_claimed").isNotNull(), F.lit("later_delivery")))
+    first_reasons = F.array_compact(F.array(*checks))
     tagged = tagged.withColumn("reasons", first_reasons)
     feed_cols = [f.name for f in SCHEMAS["activity_feed"].fields]
     # Identical deliveries collapse to one row with a multiplicity before the

@@ -44,13 +44,16 @@ def daily_activity_load(spark: SparkSession, data_dir: str, target: str | None =
 
     New rows are appended to ``<target>/activity``; the table the job reads as
     already loaded is the stored activity plus that folder, so running the
-    same delivery again adds nothing.  Rejected rows and their reasons go to
+    same delivery again adds nothing.  Stored days are read only between the
+    feed's first and last date.  Rejected rows and their reasons go to
     ``<target>/rejected/run=<id>``.  Ids continue after the largest stored id.
     """
     target = target or work_dir(spark, "activity_load")
     ds = Dataset(spark, data_dir)
     existing = _stored_activity(spark, data_dir, target)
-    chosen, rejected = ld.select_activity_deliveries(ds.activity_feed, existing, ds.customers)
+    lo, hi = ld.date_range(ds.activity_feed)
+    days = ld.on_dates(existing, lo, hi) if lo is not None else existing
+    chosen, rejected = ld.select_activity_deliveries(ds.activity_feed, days, ds.customers)
     start = next_id(existing, "activity_id")
     loaded = ld.number_activity(chosen, start)
     loaded.write.mode("append").parquet(f"{target}/activity")

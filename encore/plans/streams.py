@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.expr import norm_status
+from encore.operators import loads as ld
 from encore.operators.ids import next_id
 from encore.session import work_dir
 from encore.sources.tables import SCHEMAS, Dataset
@@ -30,25 +31,27 @@ def activity_feed_stream_load(spark: SparkSession, data_dir: str, target: str |
     """Stream the delivered feed into the activity table; return the rows loaded so far.
 
     Loaded rows go to ``<target>/activity``, rejected rows with their reason to
-    ``<target>/rejected``; ids continue after the largest stored id.
+    ``<target>/rejected``; ids continue after the largest stored id.  Each
+    micro-batch checks its rows against the stored activity and against the
+    customer-days earlier batches loaded, both read for the batch's dates only.
     """
     target = target or work_dir(spark, "activity_stream")
     ds = Dataset(spark, data_dir)
     base_next = next_id(ds.activity, "activity_id")
     loaded_log = BatchLog(f"{target}/activity", SCHEMAS["activity"])
-    rejected_log = BatchLog(f"{target}/rejected", sa.DELIVERY_SCHEMA)
-    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"))
+    rejected_log = BatchLog(f"{target}/rejected", sa.REJECTED_SCHEMA)
+    stream = stream_table(spark, data_dir, "activity_feed")
     customers, activity = ds.customers, ds.activity
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        # days loaded by earlier micro-batches are already rejected by the stream's state
-        settled = sa.settle_batch(batch, customers, activity).persist()
-        earlier = loaded_log.read(spark).where(F.col("batch_id") < batch_id)
-        start = max(base_next, next_id(earlier, "activity_id"))
-        loaded_log.write(sa.number_loaded(settled, start), batch_id)
-        rejected_log.write(settled.where(F.col("outcome") == "rejected"), batch_id)
-        settled.unpersist()
+        lo, hi = ld.date_range(batch)
+        if lo is not None:
+            earlier = loaded_log.read(spark).where(F.col("batch_id") < batch_id)
+            chosen, rejected = sa.decide_batch(batch, customers, activity, earlier, lo, hi)
+            start = max(base_next, next_id(earlier, "activity_id"))
+            loaded_log.write(ld.number_activity(chosen, start), batch_id)
+            rejected_log.write(rejected, batch_id)
         batch.unpersist()
 
     run_available(stream, handle, f"{target}/_checkpoint")
@@ -56,16 +59,31 @@ def activity_feed_stream_load(spark: SparkSession, data_dir: str, target: str |
 
 
 def stream_daily_minutes_by_market(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Running listeners and minutes per day and market from the streamed feed."""
+    """Running listeners and minutes per day and market from the streamed feed.
+
+    Each micro-batch keeps the first valid delivery of every customer-day not
+    claimed by an earlier batch, records those customer-days, and writes its
+    per day and market partial totals; the result sums the partials.
+    """
     target = target or work_dir(spark, "minutes_stream")
     ds = Dataset(spark, data_dir)
+    claims = BatchLog(f"{target}/claimed", _schema("customer_id bigint, activity_date date"))
     log = BatchLog(f"{target}/partials", _schema(
         "activity_date date, market_id smallint, listeners bigint, minutes bigint"))
-    stream = sa.classify_deliveries(stream_table(spark, data_dir, "activity_feed"))
+    stream = stream_table(spark, data_dir, "activity_feed")
     customers = ds.customers
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(sa.daily_minutes_partials(batch, customers), batch_id)
+        batch = batch.persist()
+        lo, hi = ld.date_range(batch)
+        if lo is not None:
+            earlier = claims.read(spark).where(F.col("batch_id") < batch_id)
+            chosen, _ = sa.decide_batch(batch, customers, None, earlier, lo, hi)
+            chosen = chosen.persist()
+            claims.write(chosen.select("customer_id", "activity_date"), batch_id)
+            log.write(sa.daily_minutes_partials(chosen, customers), batch_id)
+            chosen.unpersist()
+        batch.unpersist()
 
     run_available(stream, handle, f"{target}/_checkpoint")
     return log.read(spark).groupBy("activity_date", "market_id").agg(

@@ -2,113 +2,47 @@
 
 The first valid delivery of a customer-day wins (earliest ``received_at``,
 then larger minutes); every later delivery is rejected however late it
-arrives.  That rule needs memory across micro-batches, kept in Spark's state
-store per customer-day by ``applyInPandasWithState``: a key that has loaded
-once rejects everything after.
+arrives.  That rule needs memory across micro-batches.  The memory is the
+sink itself: each micro-batch reads the customer-days that earlier batches
+claimed, for the batch's own date range only, and decides its rows with the
+same joins and map-side ``min`` as the nightly load.  Everything stays in the
+JVM, a restarted batch rewrites only its own partition of the sink, and no
+per-key state or Python call grows with the feed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from encore.operators.ids import assign_ids
+from encore.operators.loads import on_dates, select_activity_deliveries
 
-DELIVERY_SCHEMA = T.StructType([
+REJECTED_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("activity_date", T.DateType()),
     T.StructField("minutes", T.ShortType()), T.StructField("tracks", T.ShortType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("outcome", T.StringType()),
-    T.StructField("reason", T.StringType())])
-_STATE = T.StructType([T.StructField("loaded", T.BooleanType())])
-_COLS = [f.name for f in DELIVERY_SCHEMA.fields]
-
-
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    records = rows.to_dict("records")
-    claimed = state.exists
-    valid = [r for r in records if r["reason"] is None or r["reason"] != r["reason"]]
-    winner = None
-    if valid and not claimed:
-        # earliest delivery wins; among equal times the larger minutes
-        winner = min(range(len(valid)), key=lambda i: (valid[i]["received_at"], -valid[i]["minutes"]))
-        state.update((True,))
-    out = []
-    for r in records:
-        if r["reason"] is None or r["reason"] != r["reason"]:
-            if winner is not None and r is valid[winner]:
-                out.append({**r, "tracks": int(r["minutes"]) // 3, "outcome": "loaded", "reason": None})
-            else:
-                out.append({**r, "outcome": "rejected", "reason": "later_delivery"})
-        else:
-            out.append({**r, "outcome": "rejected"})
-    frame = pd.DataFrame.from_records(out, columns=_COLS)
-    yield frame.astype({"minutes": "Int16", "tracks": "Int16"})
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("reason", T.StringType())])
 
 
-def classify_deliveries(feed: DataFrame) -> DataFrame:
-    """Tag each streamed delivery as the first valid one of its customer-day or a rejected one.
+def decide_batch(batch: DataFrame, customers: DataFrame, stored: DataFrame | None,
+                 claimed: DataFrame, lo, hi) -> tuple[DataFrame, DataFrame]:
+    """Loaded and rejected rows of one micro-batch of feed rows dated ``lo``..``hi``.
 
-    Only row-level checks (null or negative minutes) run before the state, so
-    an invalid row never claims its customer-day.  Checks that hold for a whole
-    customer-day alike (unknown customer, day already stored) are applied per
-    micro-batch by ``settle_batch``, where the stored tables can be read for
-    just the dates of the batch.  Output columns: the feed columns plus
-    ``outcome`` and ``reason``.
+    ``stored`` is the activity table that existed before the stream (its days
+    are rejected as already loaded) and ``claimed`` the customer-days earlier
+    micro-batches loaded (later deliveries of them are rejected).  Both are
+    read for the batch's dates only.  Returns ``(chosen, rejected)``:
+    ``chosen`` has customer_id, activity_date, minutes, tracks;
+    ``rejected`` has the feed columns and a comma-separated ``reason``.
     """
-    reason = (F.when(F.col("minutes").isNull(), F.lit("null_minutes"))
-              .when(F.col("minutes") < 0, F.lit("negative_minutes")))
-    tagged = feed.withColumn("reason", reason).withColumn("outcome", F.lit(None).cast("string"))
-    return tagged.select(*_COLS).groupBy("customer_id", "activity_date").applyInPandasWithState(
-        _first_delivery, DELIVERY_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+    existing = on_dates(stored, lo, hi) if stored is not None else claimed.where(F.lit(False))
+    chosen, rejected = select_activity_deliveries(batch, existing, customers, on_dates(claimed, lo, hi))
+    return chosen, rejected.select(*[f.name for f in REJECTED_SCHEMA.fields if f.name != "reason"],
+                                   F.concat_ws(",", "reasons").alias("reason"))
 
 
-def settle_batch(batch: DataFrame, customers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Apply the customer-day checks to one micro-batch of classified deliveries.
-
-    A loaded row whose customer is unknown, or whose day is already in
-    ``stored``, becomes rejected.  ``stored`` is read only between the
-    smallest and largest date of the batch, so the date filter reaches the
-    scan.
-    """
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    out = batch.join(known, "customer_id", "left")
-    checks = [F.when(F.col("_known").isNull(), F.lit("unknown_customer"))]
-    if stored is not None:
-        lo, hi = batch.agg(F.min("activity_date"), F.max("activity_date")).first()
-        if lo is not None:
-            keys = (stored.where(F.col("activity_date").between(F.lit(lo), F.lit(hi)))
-                    .select("customer_id", "activity_date").distinct().withColumn("_stored", F.lit(True)))
-            out = out.join(keys, ["customer_id", "activity_date"], "left")
-            checks.append(F.when(F.col("_stored").isNotNull(), F.lit("day_already_loaded")))
-    late_reason = F.concat_ws(",", F.array_compact(F.array(*checks)))
-    loaded = F.col("outcome") == "loaded"
-    failed = loaded & (late_reason != "")
-    return out.select(
-        "customer_id", "activity_date", "minutes", "tracks", "received_at",
-        F.when(failed, F.lit("rejected")).otherwise(F.col("outcome")).alias("outcome"),
-        F.when(failed, late_reason).otherwise(F.col("reason")).alias("reason"))
-
-
-def number_loaded(batch: DataFrame, start: int) -> DataFrame:
-    """Give a micro-batch's loaded customer-days ids from ``start``, in (customer, date) order."""
-    loaded = batch.where(F.col("outcome") == "loaded").select("customer_id", "activity_date", "minutes", "tracks")
-    return assign_ids(loaded, ["customer_id", "activity_date"], start=start, id_col="activity_id").select(
-        "activity_id", "customer_id", "activity_date", "minutes", "tracks")
-
-
-def daily_minutes_partials(batch: DataFrame, customers: DataFrame) -> DataFrame:
-    """Listeners and minutes per (activity_date, market_id) of one micro-batch's loaded rows.
-
-    The inner join with customers both attaches the market and drops
-    deliveries of unknown customers.
-    """
-    loaded = batch.where(F.col("outcome") == "loaded").join(customers.select("customer_id", "market_id"), "customer_id")
+def daily_minutes_partials(chosen: DataFrame, customers: DataFrame) -> DataFrame:
+    """Listeners and minutes per (activity_date, market_id) of one micro-batch's chosen rows."""
+    loaded = chosen.join(customers.select("customer_id", "market_id"), "customer_id")
     return loaded.groupBy("activity_date", "market_id").agg(
         F.count(F.lit(1)).alias("listeners"), F.sum("minutes").cast("bigint").alias("minutes"))
