@@ -191,3 +191,15 @@ def test_spells_match_sweep_with_a_hot_customer(spark):
     got = {tuple(r) for r in spells.subscription_spells(ds, AS_OF).select(
         "customer_id", "spell_start", "spell_end", "periods", "is_open").collect()}
     assert got == _merge_by_hand(periods, AS_OF)
+
+
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_orphan_rows_match_anti_join_on_either_side_of_the_broadcast_bound(spark, monkeypatch, bound):
+    # Made-up rows: repeated and null references, a parent key stored twice.
+    from encore.operators import audit
+    monkeypatch.setattr(audit, "MISSING_KEYS_BROADCAST_MAX", bound)
+    child = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, None), (5, 12), (6, 12), (7, 13)],
+                                  "row_id long, ref long")
+    parent = spark.createDataFrame([(10,), (10,), (13,)], "key long")
+    got = sorted(tuple(r) for r in audit.orphan_rows(child, parent, "ref", "key").select("row_id", "ref").collect())
+    assert got == [(3, 11), (5, 12), (6, 12)]
