@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import bisect
 import datetime as _dt
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,20 +47,25 @@ def _alert(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
         for _ in batches:
             pass
         return
-    known: dict[int, int] = {}
+    frames = [pdf[["payment_id", "payment_date"]] for pdf in batches]
     if state.exists and state.get[1]:
-        known = {int(k): v for k, v in json.loads(state.get[1]).items()}
-    for pdf in batches:
-        for pid, day in zip(pdf["payment_id"], pdf["payment_date"]):
-            known[int(pid)] = pd.Timestamp(day).toordinal()
-    days = sorted(known.values())
-    for d in sorted(set(days)):
-        n = bisect.bisect_right(days, d) - bisect.bisect_left(days, d - (WINDOW_DAYS - 1))
-        if n >= 2:
-            state.update((True, None))
-            yield pd.DataFrame({"customer_id": [key[0]], "alert_date": [_dt.date.fromordinal(d)], "failures": [n]})
-            return
-    state.update((False, json.dumps(known)))
+        known = json.loads(state.get[1])
+        frames.insert(0, pd.DataFrame({"payment_id": [int(k) for k in known],
+                                       "payment_date": [_dt.date.fromordinal(v) for v in known.values()]}))
+    seen = pd.concat(frames, ignore_index=True).drop_duplicates("payment_id")
+    ordinals = pd.to_datetime(seen["payment_date"]).map(pd.Timestamp.toordinal).to_numpy(dtype="int64")
+    days = np.sort(ordinals)
+    unique_days = np.unique(days)
+    within = (np.searchsorted(days, unique_days, side="right")
+              - np.searchsorted(days, unique_days - (WINDOW_DAYS - 1), side="left"))
+    hits = np.flatnonzero(within >= 2)
+    if hits.size:
+        state.update((True, None))
+        first = int(hits[0])
+        yield pd.DataFrame({"customer_id": [key[0]], "alert_date": [_dt.date.fromordinal(int(unique_days[first]))],
+                            "failures": [int(within[first])]})
+        return
+    state.update((False, json.dumps(dict(zip(map(str, seen["payment_id"].astype("int64")), map(int, ordinals))))))
 
 
 def failure_alerts(failed: DataFrame) -> DataFrame:

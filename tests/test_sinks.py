@@ -128,3 +128,34 @@ def test_delivery_choice_keeps_first_received_and_rejects_every_other_copy(spark
                          (2, 7, True, ("later_delivery",)), (2, None, False, ("null_minutes",)),
                          (3, -1, False, ("negative_minutes",)),
                          (4, 4, False, ("unknown_customer", "day_already_loaded"))], key=repr)
+
+
+def test_failure_alert_resumes_with_stored_failures(spark, tmp_path):
+    # Made-up payments in two deliveries: customer 1's second delivery brings a
+    # failure that falls between two stored ones; customer 2's second delivery
+    # repeats a stored failure, which must count once.
+    from decimal import Decimal
+    from encore.sources.tables import SCHEMAS
+    data = str(tmp_path / "data")
+    os.makedirs(data)
+    d = dt.date(2026, 1, 1)
+
+    def day(n):
+        return d + dt.timedelta(days=n)
+
+    subs = spark.createDataFrame([(11, 1, 1, d, None, "active"), (12, 2, 1, d, None, "active")],
+                                 SCHEMAS["subscriptions"])
+    pq.write_table(subs.toArrow(), os.path.join(data, "subscriptions.parquet"))
+
+    def delivery(rows, name):
+        df = spark.createDataFrame([(p, s, 1, "EUR", Decimal("9.90"), day(n), st) for p, s, n, st in rows],
+                                   SCHEMAS["payments"])
+        pq.write_table(df.toArrow(), os.path.join(data, name))
+
+    delivery([(1, 11, 0, "failed"), (2, 11, 40, " Failed"), (3, 12, 5, "failed"), (4, 12, 6, "succeeded")],
+             "payments-1.parquet")
+    target = str(tmp_path / "alerts")
+    assert streams.stream_failed_payment_alerts(spark, data, target).count() == 0
+    delivery([(5, 11, 20, "failed"), (3, 12, 5, "failed"), (6, 11, 21, "failed")], "payments-2.parquet")
+    out = [tuple(r) for r in streams.stream_failed_payment_alerts(spark, data, target).collect()]
+    assert out == [(1, day(20), 2)]
