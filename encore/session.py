@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,41 +33,35 @@ def build_session(app_name: str = "encore", master: str | None = None,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if the session has one."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return conf or None
+def shared_dir(spark: SparkSession) -> str:
+    """The folder shared by all executors in which jobs put checkpoints and outputs.
 
+    That is the one named by ``spark.checkpoint.dir``.  A session on this
+    machine alone may leave it unset and then uses its warehouse folder; on a
+    cluster it is required, because executors do not see each other's disks.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_encore"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for a job's own output tables.
 
-    It lives under the shared checkpoint folder of the session.  Only a local
-    session without one falls back to the machine's temporary folder; on a
-    cluster the checkpoint folder is required, because a machine-local path
-    is not visible to the executors.
-    """
-    root = checkpoint_root(spark)
-    leaf = f"{name}-{uuid.uuid4().hex[:12]}"
-    if root:
-        return root.rstrip("/") + "/encore/" + leaf
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        return os.path.join(tempfile.mkdtemp(prefix="encore-"), leaf)
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output path")
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under :func:`shared_dir` for a job's own output tables."""
+    return f"{shared_dir(spark).rstrip('/')}/encore/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint when one is configured.
+    """Write ``df`` to the shared folder and read it from there on.
 
-    Used before a result is read twice by two actions that must agree (for
-    example per-partition counts and the rows they number).  Without a
-    checkpoint folder the plan is recomputed, which is deterministic for the
-    inputs used here.
+    Used before a result is read by several actions that must agree (for
+    example per-partition counts and the rows they number), and to keep a lost
+    executor from repeating all the work behind it.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
