@@ -12,13 +12,60 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, simhash, wordpiece
+from encore.llm import bpe, mixing, neighbours, simhash, topk, toxicity, wordpiece
+
+
+def _held_out(parts: int, part: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part
 
 
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+TOXIC_FROM = 0.3  # a document with this score or more counts as toxic
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from the ``toxic`` labels of three quarters of the documents, chosen by a checksum of their id.
+
+    Documents labelled toxic are the positives; all others count as unlabelled.
+    The class prior is the share of toxic documents among the labelled.
+    """
+    known = (labels.where(F.col("toxic").isNotNull() & ~_held_out(4, 2))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    toxic = known.where("toxic = 1")
+    learning = docs.where(~_held_out(4, 2)).select("doc_id", "text")
+    return toxicity.fit_toxicity(learning.join(toxic, "doc_id", "left_semi"),
+                                 learning.join(toxic, "doc_id", "left_anti"), prior)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and decision of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return (toxicity.toxicity_scores(docs, model)
+            .select("doc_id", _held_out(4, 2).alias("held_out"), "score",
+                    (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth embedding."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading order of all documents, with small sources read up to twice."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_repeats=2.0).drop("text")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth embedding."""
+    return topk.exact_top_k(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     automaton = wordpiece.PieceAutomaton(wordpiece.byte_level_pieces(_tokenizer()))
