@@ -142,7 +142,7 @@ def _rerank(width: int, most: int):
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", trees: int = 8, depth: int = 6, visits: int = 44) -> DataFrame:
+                       vector_col: str = "embedding", trees: int = 8, depth: int = 6, visits: int = 60) -> DataFrame:
     """``query_id, rank, id_col, score``: the k nearest found of every query row.
 
     Queries are the rows where ``is_query`` holds; candidates are all rows with

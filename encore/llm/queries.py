@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, mixing, neighbours, simhash, topk, toxicity, wordpiece
+from encore.llm import bpe, extraction, mixing, neighbours, simhash, topk, toxicity, wordpiece
 
 
 def _held_out(parts: int, part: int):
@@ -29,16 +29,15 @@ TOXIC_FROM = 0.3  # a document with this score or more counts as toxic
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the ``toxic`` labels of three quarters of the documents, chosen by a checksum of their id.
 
-    Documents labelled toxic are the positives; all others count as unlabelled.
-    The class prior is the share of toxic documents among the labelled.
+    Documents labelled toxic are the positives; the unlabelled texts are drawn
+    from all documents of those quarters, whatever their label.  The class prior is the share of toxic documents among the labelled.
     """
     known = (labels.where(F.col("toxic").isNotNull() & ~_held_out(4, 2))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = known.where("toxic = 1")
     learning = docs.where(~_held_out(4, 2)).select("doc_id", "text")
-    return toxicity.fit_toxicity(learning.join(toxic, "doc_id", "left_semi"),
-                                 learning.join(toxic, "doc_id", "left_anti"), prior)
+    return toxicity.fit_toxicity(learning.join(toxic, "doc_id", "left_semi"), learning, prior)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,13 @@ def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordpiece.token_counts(spark.read.parquet(f"{data_dir}/documents.parquet"), automaton)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    texts = extraction.extract_text(pages.select("page_id", "url", "html"), extraction.fit_content_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encoder = bpe.BytePairEncoder(_tokenizer())

@@ -90,7 +90,7 @@ def _choose_features(positive: pa.Array, unlabelled: pa.Array) -> np.ndarray:
 def _train(row: np.ndarray, feature: np.ndarray, texts: int, positives: int, width: int, prior: float,
            steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """One classifier by gradient steps on the non-negative risk (logistic loss, Adam steps)."""
-    weights = np.zeros(width + 1)  # the bias comes last
+    weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))  # the bias comes last
     speed, size = np.zeros_like(weights), np.zeros_like(weights)
     is_positive = np.arange(texts) < positives
     unlabelled = texts - positives
@@ -122,7 +122,8 @@ def fit_toxicity(positive: DataFrame, unlabelled: DataFrame, prior: float, text_
                  positives: int = 2000, others: int = 6000, classifiers: int = 3, seed: int = 5) -> ToxicityModel:
     """Train on a bounded sample: up to ``positives`` toxic and ``others`` unlabelled texts.
 
-    ``prior`` is the share of toxic texts among the unlabelled.  Null texts and
+    ``unlabelled`` must be like the texts to score, toxic ones included, and
+    ``prior`` is the share of toxic texts among them.  Null texts and
     texts over ``MAX_CHARS`` are not used for training.  Without any toxic text
     the model gives every text the score ``prior``.
     """

@@ -22,7 +22,7 @@ def test_finds_held_out_toxic_texts(spark):
     rows = _corpus(1500, 1)
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     known = docs.where("doc_id < 1000 AND doc_id % 2 = 0")
-    model = fit_toxicity(known.where("score = 1"), docs.where("doc_id < 1000 AND (doc_id % 2 = 1 OR score = 0)"), 0.1)
+    model = fit_toxicity(known.where("score = 1"), docs.where("doc_id < 1000"), 0.15)
     truth = {i: t for i, _, t in rows}
     got = {r.doc_id: r.score for r in toxicity_scores(docs.where("doc_id >= 1000"), model).collect()}
     right = sum((s >= 0.3) == truth[i] for i, s in got.items())
