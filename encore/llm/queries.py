@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, extraction, mixing, neighbours, simhash, topk, toxicity, wordpiece
+from encore.llm import bpe, extraction, language_model, mixing, neighbours, simhash, topk, toxicity, wordpiece
 
 
 def _held_out(parts: int, part: int):
@@ -78,6 +78,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    scores = language_model.language_model_scores(docs, ~_held_out(10, 0))
+    return scores.withColumn("held_out", _held_out(10, 0))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encoder = bpe.BytePairEncoder(_tokenizer())
