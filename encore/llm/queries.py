@@ -12,14 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, extraction, language_model, mixing, neighbours, simhash, topk, toxicity, wordpiece
+from encore.llm import bpe, extraction, language_model, mixing, neighbours, personal_data, simhash, topk, toxicity, wordpiece
 
 
 def _held_out(parts: int, part: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -67,7 +67,7 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
-    automaton = wordpiece.PieceAutomaton(wordpiece.byte_level_pieces(_tokenizer()))
+    automaton = wordpiece.PieceAutomaton(wordpiece.byte_level_pieces(tokenizer_path()))
     return wordpiece.token_counts(spark.read.parquet(f"{data_dir}/documents.parquet"), automaton)
 
 
@@ -85,9 +85,20 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("held_out", _held_out(10, 0))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and all spans."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tagged = personal_data.tag_personal_data(docs, personal_data.fit_field(docs))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return tagged.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+                         listed("spans").alias("spans"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoder = bpe.BytePairEncoder(_tokenizer())
+    encoder = bpe.BytePairEncoder(tokenizer_path())
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     coded = (bpe.encode_texts(docs, encoder)
              .withColumn("n_tokens", F.expr("cast(octet_length(token_ids) / 4 AS bigint)"))
