@@ -22,6 +22,7 @@ from encore.session import stable
 
 BLOCK_TOKENS = 1_000_000
 MAX_BLOCKS = 65_536  # of one source; larger sources get larger blocks
+BROADCAST_ROWS = 100_000
 _GRID = 32
 
 
@@ -30,6 +31,11 @@ def _uniform(*columns) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a table of up to ``BROADCAST_ROWS`` narrow rows, so that documents need no shuffle by source."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _exponent(shares: DataFrame, entropy: float | None, max_repeats: float | None) -> float:
     """The largest exponent up to 1 with at least ``entropy`` nats, or the smallest from 0 within ``max_repeats``.
 
@@ -101,7 +107,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     plan = stable(source_plan(sized.groupBy("source").agg(F.sum("tokens").alias("tokens")), entropy, max_repeats))
     blocks = F.least(F.lit(MAX_BLOCKS), F.greatest(F.lit(1), F.ceil(F.col("total") / BLOCK_TOKENS)))
     plan = plan.select("source", F.col("tokens").alias("total"), "passes", F.floor("passes").alias("full"))
-    dealt = (sized.join(plan.withColumn("blocks", blocks), "source")
+    dealt = (sized.join(_sent_if_small(plan.withColumn("blocks", blocks)), "source")
              .withColumn("block", F.floor(F.col("draw") * F.col("blocks"))))
 
     # Where the partial pass ends: whole blocks in their order, up to the budget that is left.
@@ -112,14 +118,12 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
             .withColumn("room", (F.col("passes") - F.col("full")) * F.col("total")
                         - F.coalesce(F.sum("size").over(before), F.lit(0)))
             .where("room > 0").select("source", "block", "room", (F.col("size") > F.col("room")).alias("cut")))
-    ends = stable(ends)
-    partial = dealt.join(ends, ["source", "block"]).withColumn("mix_pass", F.col("full"))
+    dealt = dealt.join(_sent_if_small(stable(ends)), ["source", "block"], "left")
     so_far = Window.partitionBy("source", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    cut = (partial.where("cut").withColumn("read", F.sum("tokens").over(so_far))
-           .where("tokens > 0 AND read <= room").drop("read"))
-    passes = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("full") - 1))
-    read = (dealt.withColumn("mix_pass", passes)
-            .unionByName(partial.where("NOT cut AND tokens > 0").unionByName(cut).drop("room", "cut")))
+    cut = (dealt.where("cut").withColumn("read", F.sum("tokens").over(so_far))
+           .where("tokens > 0 AND read <= room").drop("read").withColumn("mix_pass", F.col("full")))
+    last = F.when(F.expr("tokens > 0 AND NOT cut"), F.col("full")).otherwise(F.col("full") - 1)
+    read = dealt.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).unionByName(cut)
     inside = (place + F.col("draw") / F.col("blocks")) / (1 + 1 / F.col("blocks"))
     return read.select("row.*", F.col("tokens").alias("mix_tokens"), F.col("mix_pass").cast("int").alias("mix_pass"),
                        ((F.col("mix_pass") + inside) / F.ceil("passes")).alias("mix_position"))
