@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.text import LOWER, blocks, hashes, mix, words
-from encore.session import stable
+from encore.session import stable, work_dir
 
 MAX_FILTER_BITS = 1 << 29  # 64 MB
 MAX_FREQUENT = 1 << 20  # words broadcast with exact counts
@@ -74,8 +74,8 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
             .groupBy("key", "word").agg(F.sum("n").alias("n")).where("word OR n > 1"))
 
 
-def _levels(n: np.ndarray, steps: int) -> np.ndarray:
-    return 1 + np.floor(steps * np.log2(n) + 1e-9).astype(np.int64)
+def _level(n: Column, steps: int) -> Column:
+    return (F.floor(steps * F.log2(n) + 1e-9) + 1).cast("smallint")
 
 
 def _estimates(least: int, steps: int, levels: int = 300) -> np.ndarray:
@@ -92,25 +92,24 @@ class CountFilter:
         self.words, self.pairs = _estimates(1, _WORD_STEPS), _estimates(least_pair, _PAIR_STEPS)
 
     @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
-        """Bits of an entry at a level, within its segment of ``size`` bits (a power of two)."""
-        code = mix(keys + np.uint64(0x9FB21C651E98DF25) * np.asarray(level).astype(np.uint64))
-        step = (code >> np.uint64(32)) | np.uint64(1)
-        for i in range(_PROBES):
-            yield ((code + np.uint64(i) * step) & np.uint64(size - 1)).astype(np.int64)
+    def codes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and step of the places where an entry with this level sets its bits."""
+        code = mix(keys + np.uint64(0x9FB21C651E98DF25 * level % 2**64))
+        return code, (code >> np.uint64(32)) | np.uint64(1)
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Probe level after level; an entry drops out at its first missing bit."""
-        levels, open_keys, at = np.zeros(len(keys), np.int64), keys, np.arange(len(keys))
-        segment = (keys >> np.uint64(54)).astype(np.int64) * self.size
-        for level in range(1, 300):
-            here = np.ones(len(at), dtype=bool)
-            for place in self.places(open_keys, level, self.size):
-                place += segment
-                here &= (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
-            at, open_keys, segment = at[here], open_keys[here], segment[here]
+        levels, at, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+        while len(at):
+            code, step = self.codes(keys[at], level + 1)
+            segment = (keys[at] >> np.uint64(54)).astype(np.int64) * self.size
+            for _ in range(_PROBES):
+                place = (code & np.uint64(self.size - 1)).astype(np.int64) + segment
+                here = (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
+                at, segment, code, step = at[here], segment[here], code[here] + step[here], step[here]
+            level += 1
             levels[at] = level
-            if not len(at):
+            if level == len(self.words) - 1:
                 break
         return levels
 
@@ -129,17 +128,17 @@ def build_filter(counts: DataFrame) -> CountFilter:
     size = min(MAX_FILTER_BITS, 1 << (int(wanted) - 1).bit_length()) // _SEGMENTS
 
     def segment_bits(rows: pa.Table) -> pa.Table:
-        keys = rows.column("key").to_numpy().view(np.uint64)
-        word, n = (rows.column(c).to_numpy() for c in ("word", "n"))
-        levels = np.where(word, _levels(n, _WORD_STEPS), _levels(np.maximum(n / 2 ** least, 1), _PAIR_STEPS))
+        keys, levels = rows.column("key").to_numpy().view(np.uint64), rows.column("level").to_numpy()
         marks = np.zeros(size, dtype=bool)
         for level in range(1, int(levels.max()) + 1):
-            for place in CountFilter.places(keys[levels >= level], level, size):
-                marks[place] = True
+            code, step = CountFilter.codes(keys[levels >= level], level)
+            for i in range(_PROBES):
+                marks[(code + np.uint64(i) * step) & np.uint64(size - 1)] = True
         return pa.table({"segment": rows.column("segment")[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
 
+    level = F.when(F.col("word"), _level(F.col("n"), _WORD_STEPS)).otherwise(_level(F.col("n") / 2 ** least, _PAIR_STEPS))
     built = (counts.where(F.col("word") | (F.col("n") >= 2 ** least))
-             .withColumn("segment", F.shiftrightunsigned("key", 54).cast("int"))
+             .select(F.shiftrightunsigned("key", 54).cast("int").alias("segment"), "key", level.alias("level"))
              .groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary").toArrow())
     bits = np.zeros(_SEGMENTS * size // 8, dtype=np.uint8)
     for segment, part in zip(built.column("segment").to_pylist(), built.column("bits")):
@@ -160,9 +159,9 @@ def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found.column("n").to_numpy()[order]
 
 
-def _model_score(keys: np.ndarray, first: np.ndarray, model: CountFilter, total: float) -> np.ndarray:
-    """log10 probability of each text by the filter's counts."""
-    distinct, which = np.unique(keys, return_inverse=True)
+def _model_score(keys: np.ndarray, first: np.ndarray, distinct: np.ndarray, which: np.ndarray, model: CountFilter,
+                 total: float) -> np.ndarray:
+    """log10 probability of each text by the filter's counts; the tokens are ``distinct[which]``."""
     count = model.words[model.level(distinct)][which]
     single = (count + 0.1) / total
     context = np.roll(count, 1)
@@ -191,7 +190,9 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                          F.coalesce(train, F.lit(False)).alias("train"))
-    counts = stable(ngram_counts(source.where("train").select("text")))
+    path = work_dir(spark, "ngram_counts")  # as Parquet, a fraction of a checkpoint's size
+    ngram_counts(source.where("train").select("text")).write.parquet(path)
+    counts = spark.read.parquet(path)
     sums = counts.where("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     trained = sums["n"] or 0
     total = trained + 0.1 * (sums["v"] + 1)
@@ -201,14 +202,16 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
         model, frequent, frequent_counts = shared.value
         for rows, data, offsets in blocks(batches, "text"):
             keys, first = _tokens(data, offsets)
-            at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-            known = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
-            logs = np.zeros(len(keys))
+            distinct, which = np.unique(keys, return_inverse=True)
+            at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
+            known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
+            logs = np.zeros(len(distinct))
             logs[known] = np.log10((frequent_counts[at[known]] + 0.1) / total)
+            known, logs = known[which], logs[which]
             rare = np.concatenate([[0], np.cumsum(~known)])[first]
             yield pa.record_batch(
                 [rows.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
-                 pa.array(np.add.reduceat(logs, first[:-1])), pa.array(_model_score(keys, first, model, total)),
+                 pa.array(np.add.reduceat(logs, first[:-1])), pa.array(_model_score(keys, first, distinct, which, model, total)),
                  pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64)))],
                 ["id", "n_tokens", "known", "base", "score", "rare"])
 
