@@ -80,6 +80,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, counters: int =
     estimate alone proves it.  Columns: <key>, estimate, error_bound,
     share_low, share_high, guaranteed.
     """
+    if share * (counters + 1) <= 1:
+        raise ValueError("a key with this share can get lost; use more than 1 / share counters")
     summaries = stable(df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
         _misra_gries(key, counters), "item long, count long, decrement long, rows long"))
     totals = summaries.where(F.col("item").isNull()).agg(

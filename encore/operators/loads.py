@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,7 @@ def load_validated_payments(ds: Dataset, out_dir: str) -> DataFrame:
     return ds.spark.read.schema(SCHEMAS["payments"]).parquet(f"{out_dir}/payments_clean")
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr, sort_by: list[str],
+def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr, sort_by: list[Column],
                     num_partitions: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_expr`` and clustered by ``sort_by`` inside.
 
@@ -68,7 +68,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(partition_col, partition_expr)
-    order = [partition_col, *sort_by]
+    order = [F.col(partition_col), *sort_by]
     (keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
@@ -76,7 +76,7 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr
 def rewrite_payments_layout(payments: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Lay payments out by month of ``payment_date``, clustered by status and subscription."""
     write_clustered(payments, path, "payment_month", month_start("payment_date"),
-                    ["status", "subscription_id"], num_partitions)
+                    [norm_status("status"), F.col("subscription_id")], num_partitions)
 
 
 def read_payments_layout(spark: SparkSession, path: str, date_from=None, date_to=None) -> DataFrame:

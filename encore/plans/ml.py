@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import DEFAULT_AS_OF
 from encore.operators import ml
+from encore.session import work_dir
 from encore.sources.tables import Dataset
 
 
@@ -37,14 +38,19 @@ def feature_importances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return _report(spark, data_dir, as_of).importances
 
 
-def churn_model_training(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def churn_model_training(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         out_dir: str | None = None) -> DataFrame:
     """Train and evaluate the churn forest; per-class held-out metrics.
 
-    The full report (accuracy, macro and weighted means, importances) is
-    available from ``encore.operators.ml.train_and_evaluate``.
+    The full report goes to ``out_dir`` (by default a new folder in the shared
+    one): accuracy, per-class, macro and weighted metrics to ``metrics``, and the
+    features' importances to ``importances``.
     """
-    metrics = _report(spark, data_dir, as_of).metrics
-    return metrics.where(F.col("metric").isin("0", "1")).select(
+    out = out_dir or work_dir(spark, "churn_model")
+    report = _report(spark, data_dir, as_of)
+    report.importances.write.mode("overwrite").parquet(f"{out}/importances")
+    report.metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics").where(F.col("metric").isin("0", "1")).select(
         F.col("metric").cast("int").alias("label"), "precision", "recall", "f1", "support")
 
 

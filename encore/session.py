@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/encore/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a table that a job keeps from run to run, one for each data folder.
+
+    Sessions get checkpoint folders of their own, so it lies beside them.
+    """
+    root = shared_dir(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or root.rstrip("/").rpartition("/")[0]
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/encore/{name}-{key}"
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it from there on.
 

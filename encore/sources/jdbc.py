@@ -1,4 +1,4 @@
-"""Reading query results from a transactional database over JDBC.
+"""Reading tables of a transactional database over JDBC.
 
 A single JDBC connection reads on one task.  With a numeric partition column
 and its bounds, Spark opens ``num_partitions`` connections, each reading one
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.sources.tables import Dataset
+
 
 @dataclass(frozen=True)
 class JdbcPartitioning:
@@ -40,26 +42,12 @@ def read_jdbc(spark: SparkSession, url: str, source: str, partitioning: JdbcPart
     return reader.load()
 
 
-# The churn training extract as the database computes it: one row per
-# subscription with the customer's age and market, days active, all-time mean
-# minutes, failed payments and the churn label.  ``{as_of}`` is an ISO date.
-CHURN_EXTRACT_QUERY = """(
-SELECT s.subscription_id, s.customer_id, c.age, c.market_id,
-       DATEDIFF(day, s.start_date, COALESCE(s.end_date, CAST('{as_of}' AS DATE))) AS days_active,
-       COALESCE(a.avg_minutes, 0) AS avg_minutes, COALESCE(f.failed_payments, 0) AS failed_payments,
-       CASE WHEN LOWER(LTRIM(RTRIM(s.status))) = 'active' THEN 0 ELSE 1 END AS churn
-FROM subscriptions s
-JOIN customers c ON c.customer_id = s.customer_id
-LEFT JOIN (SELECT customer_id, AVG(CAST(minutes AS FLOAT)) AS avg_minutes FROM activity GROUP BY customer_id) a
-  ON a.customer_id = s.customer_id
-LEFT JOIN (SELECT s2.customer_id, COUNT(DISTINCT p.payment_id) AS failed_payments
-           FROM payments p JOIN subscriptions s2 ON s2.subscription_id = p.subscription_id
-           WHERE LOWER(LTRIM(RTRIM(p.status))) = 'failed' GROUP BY s2.customer_id) f
-  ON f.customer_id = s.customer_id
-) extract"""
-
+def read_tables(spark: SparkSession, url: str, names: list[str], properties: dict[str, str] | None = None,
+                partitioning: dict[str, JdbcPartitioning] | None = None) -> Dataset:
+    """Tables of the model from a database, each read in parallel by its own ``partitioning``.
 
-def read_churn_extract(spark: SparkSession, url: str, as_of: str, properties: dict[str, str] | None = None,
-                       partitioning: JdbcPartitioning | None = None) -> DataFrame:
-    """The churn training extract computed by the database, read in parallel over JDBC."""
-    return read_jdbc(spark, url, CHURN_EXTRACT_QUERY.format(as_of=as_of), partitioning, properties)
+    The operators take the result like any other ``Dataset``; for example,
+    ``churn_features`` needs customers, subscriptions, payments and activity.
+    """
+    partitioning = partitioning or {}
+    return Dataset.of(spark, **{n: read_jdbc(spark, url, n, partitioning.get(n), properties) for n in names})

@@ -16,16 +16,14 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """Read table ``name`` as a file stream with its declared schema.
 
     ``folder=False`` reads ``<root>/<name>.parquet`` and any later delivery
-    named ``<name>-<part>.parquet`` beside it (the file source needs a
-    directory, so the files are selected by a name filter); ``folder=True``
-    reads every Parquet file that lands in ``root``.
+    named ``<name>-<part>.parquet`` beside it; each may be one file or a folder
+    of part files.  ``folder=True`` reads every Parquet file that lands in
+    ``root``.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not folder:
-        reader = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet")
-    return reader.parquet(root)
+    return reader.parquet(root if folder else f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 class BatchLog:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.expr import norm_text
 
+# The hour a session started in, by its own clock: the session zone plays no part.
+_HOUR = "started_at - make_dt_interval(0, 0, minute(started_at), extract(SECOND FROM started_at))"
+
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Per (hour, device, customer) of one batch: sessions and open sessions.
@@ -14,7 +17,7 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
     Keeping the customer in the partial key lets the reader count distinct
     customers exactly across batches.
     """
-    return batch.groupBy(F.date_trunc("hour", "started_at").alias("hour"), norm_text("device").alias("device"),
+    return batch.groupBy(F.expr(_HOUR).alias("hour"), norm_text("device").alias("device"),
                          "customer_id").agg(F.count(F.lit(1)).alias("sessions"),
                                             F.count_if(F.col("ended_at").isNull()).alias("open_sessions"))
 
@@ -38,12 +41,12 @@ def split_late(batch: DataFrame, latest_seen, lateness_seconds: int) -> tuple[Da
     """
     if latest_seen is None:
         return batch, batch.limit(0)
-    threshold = F.lit(latest_seen) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+    threshold = F.lit(latest_seen.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     on_time = F.col("started_at") >= threshold
     return batch.where(on_time), batch.where(~on_time)
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Sessions per hour of ``started_at``."""
-    return rows.groupBy(F.date_trunc("hour", "started_at").cast("timestamp_ntz").alias("hour")).agg(
+    return rows.groupBy(F.expr(_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions"))

@@ -127,7 +127,7 @@ def test_heavy_hitters_bounds(ds):
     sessions = ds.sessions
     true = sessions.groupBy("customer_id").count().toPandas().set_index("customer_id")["count"]
     n = int(true.sum())
-    out = approx.heavy_hitters(sessions, "customer_id", share=0.01, counters=50).toPandas().set_index("customer_id")
+    out = approx.heavy_hitters(sessions, "customer_id", share=0.01, counters=150).toPandas().set_index("customer_id")
     heavy = true[true >= 0.01 * n].index
     assert set(heavy) <= set(out.index)
     for cid, row in out.iterrows():
