@@ -90,10 +90,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     tagged = personal_data.tag_personal_data(docs, personal_data.fit_field(docs))
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
-              for k in personal_data.KINDS]
-    return tagged.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
-                         listed("spans").alias("spans"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return tagged.select("doc_id", *map(count, personal_data.KINDS),
+                         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Personal-data spans on made-up texts with invented addresses and numbers."""
 
+import hashlib
 import random
 import re
 
+from encore.llm import queries
 from encore.llm.personal_data import KINDS, SkipChainField, find_spans, pattern_spans, redact, tag_personal_data
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -66,3 +68,14 @@ def test_tables(spark):
     clean = redact(docs, _field()).collect()
     assert [r.text for r in clean][:3] == ["mail [email] é [ip]", None, ""] and clean[0].id == "p"
     assert redact(docs.limit(0), _field()).count() == 0
+
+
+def test_report_counts_and_lists_the_spans_of_each_document(spark, tmp_path):
+    texts = ["mail a.b@c.org é 10.0.0.1", "4111 1111 1111 1111 and +1 (269) 555-3296, +1 (269) 555-3296", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.personal_data_spans(spark, str(tmp_path)).collect():
+        base = _plain(texts[row.doc_id] or "")
+        assert [row[f"n_{k}"] for k in KINDS] == [sum(s[2] == i for s in base) for i in range(4)]
+        listed = ",".join(f"{KINDS[k]}:{a}:{b}" for a, b, k in base)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
