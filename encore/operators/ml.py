@@ -74,24 +74,24 @@ def stratified_split(df: DataFrame, label: str = "churn", key: str = "subscripti
     return numbered.withColumn("split", F.when(cond, F.lit("test")).otherwise(F.lit("train"))).drop("_h", "_pos")
 
 
-def model_input(df: DataFrame) -> DataFrame:
+def model_input(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Feature columns as doubles, an unknown age as ``MISSING_AGE``."""
-    return df.withColumns({c: F.col(c).cast("double") for c in FEATURES}).withColumn(
+    return df.withColumns({c: F.col(c).cast("double") for c in features}).withColumn(
         "age", F.coalesce(F.col("age"), F.lit(MISSING_AGE)))
 
 
 def train_churn_model(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42,
-                      label: str = "churn") -> PipelineModel:
+                      label: str = "churn", features: list[str] = FEATURES) -> PipelineModel:
     """Fit a random forest (``trees`` trees, depth at most ``depth``) on the training rows."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth,
                                     seed=seed, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[assembler, forest]).fit(stable(model_input(train)))
+    return Pipeline(stages=[assembler, forest]).fit(stable(model_input(train, features)))
 
 
-def predict_churn(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict_churn(model: PipelineModel, df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Add ``probability`` of class 1 and ``prediction`` (1 when probability > 0.5)."""
-    scored = model.transform(model_input(df))
+    scored = model.transform(model_input(df, features))
     prob = vector_to_array("probability")[1]
     return scored.withColumn("probability", prob).withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int")).drop("features", "rawPrediction")

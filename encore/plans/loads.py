@@ -27,7 +27,8 @@ def table_layout_rewrite(spark: SparkSession, data_dir: str, out_dir: str | None
     return ld.read_payments_layout(spark, path).select(*cols)
 
 
-def _stored_activity(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def stored_activity(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """The activity table with the rows that loads have appended under ``target``."""
     base = Dataset(spark, data_dir).activity
     try:
         added = spark.read.schema(SCHEMAS["activity"]).parquet(f"{target}/activity")
@@ -50,7 +51,7 @@ def daily_activity_load(spark: SparkSession, data_dir: str, target: str | None =
     """
     target = target or work_dir(spark, "activity_load")
     ds = Dataset(spark, data_dir)
-    existing = _stored_activity(spark, data_dir, target)
+    existing = stored_activity(spark, data_dir, target)
     lo, hi = ld.date_range(ds.activity_feed)
     days = ld.on_dates(existing, lo, hi) if lo is not None else existing
     chosen, rejected = ld.select_activity_deliveries(ds.activity_feed, days, ds.customers)

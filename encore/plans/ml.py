@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import DEFAULT_AS_OF
-from encore.operators import ml
+from encore.functions.expr import as_date
+from encore.operators import forecast, ml
 from encore.session import work_dir
 from encore.sources.tables import Dataset
 
@@ -54,6 +55,17 @@ def churn_model_training(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
         F.col("metric").cast("int").alias("label"), "precision", "recall", "f1", "support")
 
 
+def churn_forecast(spark: SparkSession, data_dir: str, month="2026-05-01", out_dir: str | None = None) -> DataFrame:
+    """Forecast for the subscribers of ``month``, beside what became of them.
+
+    The forecast for the month after it, whose outcome is still open, is
+    written to ``<out_dir>/month=<its first day>``.
+    """
+    out = out_dir or work_dir(spark, "churn_forecast")
+    forecast.churn_forecast(Dataset(spark, data_dir), month).write.mode("overwrite").partitionBy("month").parquet(out)
+    return spark.read.parquet(out).where(F.col("month") == as_date(month)).select("customer_id", "lost", "probability")
+
+
 CHURN_FEATURES_SQL = """
 WITH mins AS (SELECT customer_id, avg(minutes) AS m FROM activity GROUP BY customer_id),
 fails AS (SELECT s.customer_id, count(DISTINCT p.payment_id) AS n FROM payments p

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import risk
 from encore.operators.loads import validate_payments
 from encore.plans import loads, streams
+from encore.plans import risk as risk_jobs
 from encore.sources.tables import Dataset, conform
 
 AS_OF = "2026-06-18"
@@ -159,3 +160,15 @@ def test_failure_alert_resumes_with_stored_failures(spark, tmp_path):
     delivery([(5, 11, 20, "failed"), (3, 12, 5, "failed"), (6, 11, 21, "failed")], "payments-2.parquet")
     out = [tuple(r) for r in streams.stream_failed_payment_alerts(spark, data, target).collect()]
     assert out == [(1, day(20), 2)]
+
+
+def test_nightly_refresh_repeats_its_report_and_loads_listening_once(spark, sf001, tmp_path):
+    target, history = str(tmp_path / "listening"), str(tmp_path / "history")
+    paths = {"target": target, "history_path": history}
+    run = lambda: sorted(map(str, risk_jobs.nightly_risk_refresh(spark, sf001, **paths).collect()))
+    first = run()
+    loaded = spark.read.parquet(f"{target}/activity").count()
+    assert first and run() == first
+    assert spark.read.parquet(f"{target}/activity").count() == loaded > 0
+    stored = spark.read.parquet(history)
+    assert stored.count() == 2 * stored.dropDuplicates(["customer_id"]).count() == stored.select("report_id").distinct().count()
