@@ -70,16 +70,15 @@ class ToxicityModel:
 
 def _choose_features(positive: pa.Array, unlabelled: pa.Array) -> np.ndarray:
     """Features over-represented in positive texts, by the z-score of the two shares."""
-    def texts_with(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        counted = [np.unique(np.concatenate([key for _, key in _features(data, offsets)]))
-                   for _, data, offsets in blocks(iter([pa.record_batch([column], ["text"])]), "text", limit=0)]
-        return np.unique(np.concatenate([*counted, np.zeros(0, np.uint64)]), return_counts=True)
+    def keys_by_text(column: pa.Array) -> Iterator[np.ndarray]:
+        for _, data, offsets in blocks(iter([pa.record_batch([column], ["text"])]), "text", limit=0):
+            yield np.unique(np.concatenate([key for _, key in _features(data, offsets)]))
 
-    keys, with_positive = texts_with(positive)
-    others, counts = texts_with(unlabelled)
+    keys, with_positive = np.unique(np.concatenate([*keys_by_text(positive), np.zeros(0, np.uint64)]), return_counts=True)
     with_other = np.zeros(len(keys))
-    _, here, there = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
-    with_other[here] = counts[there]
+    for found in keys_by_text(unlabelled) if len(keys) else ():
+        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        with_other[at[keys[at] == found]] += 1
     a, b = len(positive), max(len(unlabelled), 1)
     pooled = np.clip((with_positive + with_other + 1) / (a + b + 2), 1e-9, 1 - 1e-9)
     z = (with_positive / max(a, 1) - with_other / b) / np.sqrt(pooled * (1 - pooled) * (1 / max(a, 1) + 1 / b))
@@ -135,7 +134,12 @@ def fit_toxicity(positive: DataFrame, unlabelled: DataFrame, prior: float, text_
     if not len(toxic) or not len(rest):
         return flat
     model = ToxicityModel(_choose_features(toxic, rest), flat.weights, flat.biases)
-    row, feature = model.present(*utf8(pa.concat_arrays([toxic.cast(pa.large_string()), rest.cast(pa.large_string())])))
+    texts = pa.concat_arrays([toxic.cast(pa.large_string()), rest.cast(pa.large_string())])
+    parts = []
+    for first in range(0, len(texts), 500):  # a part at a time keeps the driver's memory small
+        part, feature = model.present(*utf8(texts.slice(first, 500)))
+        parts.append((part + first, feature))
+    row, feature = map(np.concatenate, zip(*parts))
     rng, trained = np.random.default_rng(seed), []
     for _ in range(classifiers):
         used = np.concatenate([np.ones(len(toxic), bool), rng.random(len(rest)) < 0.7])
