@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 # ASCII white space that separates words: space and \x09-\x0D.
 SPACE = np.zeros(256, dtype=bool)
