@@ -25,8 +25,7 @@ from encore.session import work_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below the threshold."""
     model = queries.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = toxicity.toxicity_scores(docs, model).where(F.col("score") >= queries.TOXIC_FROM)
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, model, queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -164,3 +164,19 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is below ``threshold``, with all their columns.
+
+    Each row is judged by its own text, so rows with a null or repeated id need
+    no special care, and nothing is shuffled.  Null and empty texts are scored as in
+    :func:`toxicity_scores`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks(batches, text_col):
+            yield rows.filter(pa.array(shared.value.score(data, offsets) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

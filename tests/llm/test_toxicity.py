@@ -2,7 +2,7 @@
 
 import random
 
-from encore.llm.toxicity import fit_toxicity, toxicity_scores
+from encore.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
 
 
 def _corpus(n, seed):
@@ -36,3 +36,14 @@ def test_odd_rows_and_no_positives(spark):
     trained = fit_toxicity(docs, docs, 0.2)
     assert all(0 <= r.score <= 1 for r in toxicity_scores(docs, trained).collect())
     assert toxicity_scores(docs.limit(0), trained).count() == 0
+
+
+def test_drops_toxic_rows_one_by_one(spark):
+    # Made-up texts: an id shared by a toxic and a clean text, and a toxic text without id.
+    docs = spark.createDataFrame(_corpus(1500, 2), "doc_id long, text string, score int")
+    model = fit_toxicity(docs.where("score = 1"), docs, 0.15)
+    mixed = spark.createDataFrame([(1, "zorgwit " * 9, 4), (1, "a plain text", 5), (None, "zorgwit zorgwit", 6), (2, None, 7)],
+                                  "doc_id long, text string, score int")
+    kept = drop_toxic(mixed, model, 0.3)
+    assert kept.columns == mixed.columns and sorted(r.score for r in kept.collect()) == [5, 7]
+    assert drop_toxic(mixed.limit(0), model, 0.3).count() == 0
