@@ -50,12 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with the text's digest before and after decoding."""
-    encoder = bpe.BytePairEncoder(queries.tokenizer_path())
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    coded = bpe.encode_texts(docs.withColumn("text_sha256", digest), encoder)
-    same = F.sha2(F.col("text").cast("binary"), 256) == F.col("text_sha256")
-    return bpe.decode_tokens(coded, encoder).withColumn("round_trip", same).drop("text", "text_sha256")
+    """Token ids of each document, and whether they decode to its text."""
+    return bpe.encode_texts(docs, bpe.BytePairEncoder(queries.tokenizer_path()), check_col="round_trip")
 
 
 STAGES = [

@@ -31,7 +31,7 @@ from encore.llm.text import blocks
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_MERGE = np.int64(1 << 40)
-_ENCODE_BYTES = 1 << 22
+_ENCODE_BYTES = 1 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -142,22 +142,31 @@ def _replaced(df: DataFrame, old: str, new: str, kind: T.DataType) -> T.StructTy
 
 
 def encode_texts(docs: DataFrame, encoder: BytePairEncoder, text_col: str = "text",
-                 ids_col: str = "token_ids") -> DataFrame:
+                 ids_col: str = "token_ids", check_col: str | None = None) -> DataFrame:
     """Replace the text column by its token ids, as little-endian unsigned 32-bit integers.
 
     Whole texts are encoded; a null or empty text has no tokens.  Text that
     spells a special token becomes that token.  All other columns are kept.
-    Read the ids with ``numpy.frombuffer(ids, "<u4")``.
+    Read the ids with ``numpy.frombuffer(ids, "<u4")``.  With ``check_col``, every
+    row's ids are decoded at once, and that column says whether they give its text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in blocks(batches, text_col, _ENCODE_BYTES):
-            ids = shared.value.encode([t or "" for t in rows.column(text_col).to_pylist()])
+            texts = [t or "" for t in rows.column(text_col).to_pylist()]
+            ids = shared.value.encode(texts)
             coded = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
-            yield rows.drop_columns([text_col]).append_column(ids_col, coded)
-
-    return docs.mapInArrow(encode, _replaced(docs, text_col, ids_col, T.BinaryType()))
+            out = rows.drop_columns([text_col]).append_column(ids_col, coded)
+            if check_col:
+                same = [shared.value.decode(i) == t for i, t in zip(ids, texts)]
+                out = out.append_column(check_col, pa.array(same, pa.bool_()))
+            yield out
+
+    schema = _replaced(docs, text_col, ids_col, T.BinaryType())
+    if check_col in schema.names:
+        raise ValueError(f"the table already has a column {check_col!r}; name another output column")
+    return docs.mapInArrow(encode, schema.add(check_col, T.BooleanType()) if check_col else schema)
 
 
 def decode_tokens(encoded: DataFrame, encoder: BytePairEncoder, ids_col: str = "token_ids",

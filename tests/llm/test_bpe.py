@@ -52,5 +52,9 @@ def test_table_round_trip_keeps_other_columns(spark, encoder):
     back = decode_tokens(coded, encoder).collect()
     assert sorted((str(r.doc_id), r.text, str(r.id)) for r in back) == sorted((str(a), b or "", str(c)) for a, b, c in rows)
     assert encode_texts(docs.limit(0), encoder).count() == 0
+    checked = encode_texts(docs, encoder, check_col="same")
+    assert checked.columns == ["doc_id", "id", "token_ids", "same"] and checked.where("same").count() == len(rows)
     with pytest.raises(ValueError):
         encode_texts(docs, encoder, ids_col="id")
+    with pytest.raises(ValueError):
+        encode_texts(docs, encoder, check_col="id")
