@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.model import Segment
 from encore.operators import audit, billing, churn, cohorts, ml, risk
+from encore.sources.tables import SCHEMAS, Dataset
 from tests.golden import AS_OF, golden
 
 D = dt.date.fromisoformat
@@ -161,8 +162,20 @@ def test_revenue_split_rounding(spark):
                    (Decimal("0.00"), Decimal("0.00"))]
 
 
+def test_payment_retry_recovery(spark):
+    # Made-up payments: recovered on the 7th day, too late on the 8th, across a month's end, and the same day.
+    paid = [(1, 1, "2026-01-10", "failed"), (1, 1, "2026-01-10", "failed"), (2, 1, "2026-01-17", "succeeded"),
+            (3, 1, "2026-01-20", "failed"), (4, 1, "2026-01-28", "succeeded"), (5, 2, "2026-01-31", " Failed"),
+            (6, 2, "2026-02-02", "succeeded"), (7, 3, "2026-02-05", "failed"), (8, 3, "2026-02-05", "succeeded"),
+            (9, 4, "2026-01-21", "succeeded")]
+    payments = spark.createDataFrame([(i, s, 1, "EUR", Decimal("9.90"), D(d), st) for i, s, d, st in paid],
+                                     SCHEMAS["payments"])
+    out = billing.payment_retry_recovery(Dataset.of(spark, payments=payments))
+    assert rows(out, "month", "failed_payments", "recovered", "recovery_pct", "avg_days_to_recover") == [
+        (D("2026-01-01"), 3, 2, Decimal("66.67"), 4.5), (D("2026-02-01"), 1, 1, Decimal("100.00"), 0.0)]
+
+
 def test_empty_tables_keep_schema(spark):
-    from encore.sources.tables import Dataset
     ds = Dataset(spark, None)
     out = churn.customer_churn(ds)
     assert out.count() == 0
