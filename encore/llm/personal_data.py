@@ -6,6 +6,7 @@ address with a typing slip) are judged by a conditional random field over the
 document's tokens with digits or an at sign.  Neighbouring tokens are linked in
 a chain.  Skip links join each token to the previous one with the same or a
 similar form, however far away, so a label found once reaches its repetitions.
+A text without any pattern match is judged by the looks of its tokens and their links.
 Loopy message passing settles all labels; pattern matches are fixed evidence.
 
 All documents of a block form one graph, and messages move along all of its
@@ -115,7 +116,7 @@ class _Graph:
                 evidence.append(base[next_base][2] + 1 if inside else 0)
                 plain = "".join(filter(str.isalnum, core)).lower()
                 digits = "".join(c for c in core if "0" <= c <= "9")
-                features.append(_features(core, plain, digits))
+                features.append(_features(core, plain, digits, text[max(start - 1, 0):start]))
                 keys = [("form", plain)] if len(plain) >= 5 else []
                 keys += [("tail", digits[-7:])] if len(digits) >= 7 else []
                 keys += [("name", core.partition("@")[0].lower())] if "@" in core else []
@@ -131,13 +132,15 @@ class _Graph:
         self.skip = np.array(same, dtype=np.int64).reshape(-1, 2).T
 
 
-_FEATURES, _VALUES = 6, 16
+_FEATURES, _VALUES = 7, 48
 
 
-def _features(core: str, plain: str, digits: str) -> list[int]:
+def _features(core: str, plain: str, digits: str, before: str) -> list[int]:
     """Coarse looks of a token; each feature has fewer than ``_VALUES`` values."""
-    return [min(len(digits), 15), min(len(plain) - len(digits), 15), min(core.count("."), 4),
-            min(core.count("-"), 3), int("@" in core), int("=" in core or "/" in core)]
+    opening = 2 if core[0] == "+" else int(before == "(")  # "(269)" looks like part of a phone number, 269 does not
+    return [3 * min(len(digits), 15) + opening, min(len(plain) - len(digits), 15), min(core.count("."), 4),
+            min(core.count("-"), 3), int("@" in core), int("=" in core or "/" in core),
+            1 + _luhn(digits) if len(plain) == len(digits) >= 14 else 0]
 
 
 class SkipChainField:
@@ -153,6 +156,7 @@ class SkipChainField:
         graph = _Graph(texts, [pattern_spans(t) for t in texts])
         seen = np.ones((labels, _FEATURES, _VALUES))
         seen[1:] = 0.05  # looks that no match has shown speak against personal data
+        seen[1:, _FEATURES - 1, 1] = 1e-6  # a long number that fails the card checksum is none of the kinds
         for f in range(_FEATURES):
             np.add.at(seen[:, f], (graph.evidence, graph.features[:, f]), 1)
         prior = np.bincount(graph.evidence, minlength=labels) + 1.0
@@ -162,7 +166,8 @@ class SkipChainField:
             pairs = np.ones((labels, labels)) + agree * np.eye(labels)
             np.add.at(pairs, tuple(graph.evidence[links]), 1)
             pairs += pairs.T
-            return np.log(pairs * pairs.sum() / np.outer(pairs.sum(axis=1), pairs.sum(axis=0)))
+            odds = np.log(pairs * pairs.sum() / np.outer(pairs.sum(axis=1), pairs.sum(axis=0)))
+            return np.where(np.eye(labels, dtype=bool), np.maximum(odds, 0), odds)  # equal labels never speak against each other
 
         return cls(looks, together(graph.chain, 1.0), together(graph.skip, 20.0))
 
@@ -193,16 +198,15 @@ class SkipChainField:
 def find_spans(texts: list[str], field: SkipChainField) -> list[tuple[list[Span], list[Span]]]:
     """Pattern spans of each text, and the spans that the field adds.
 
-    Only tokens with a skip link can be added, and no added span touches a pattern span.
+    The field judges every text, also those without a pattern match.  No added span touches a pattern span.
     """
     bases = [pattern_spans(t) for t in texts]
     added: list[list[Span]] = [[] for _ in texts]
-    graph = _Graph([t if b else "" for t, b in zip(texts, bases)], bases)  # without a match there is nothing to carry on
+    graph = _Graph(texts, bases)
     if graph.text:
         chance = field.marginals(graph)
         label = chance.argmax(axis=1)
-        repeated = np.isin(np.arange(len(label)), graph.skip)
-        for i in np.flatnonzero(repeated & (label > 0) & (graph.evidence == 0) & (chance.max(axis=1) >= 0.5)).tolist():
+        for i in np.flatnonzero((label > 0) & (graph.evidence == 0) & (chance.max(axis=1) >= 0.5)).tolist():
             found, span = added[graph.text[i]], (graph.start[i], graph.end[i], int(label[i]) - 1)
             if found and found[-1][2] == span[2] and texts[graph.text[i]][found[-1][1]:span[0]].strip(" ()-.") == "" \
                     and not any(b[0] < span[0] and b[1] > found[-1][1] for b in bases[graph.text[i]]):

@@ -59,6 +59,14 @@ def test_repetitions_take_the_label_of_a_match():
     assert base == added == []
 
 
+def test_texts_without_a_match_are_judged():
+    texts = ["Call (269) 555-3296 now. " + "word " * 50 + "Again: (269) 555-3296, in 2024.",
+             "Order 4111111111111112 was sent, order 4111111111111112 came back"]  # fails the card checksum
+    (base, added), (no_base, no_added) = find_spans(texts, _field())
+    assert base == no_base == no_added == []
+    assert [(texts[0][a:b].lstrip("("), KINDS[k]) for a, b, k in added] == [("269) 555-3296", "phone")] * 2
+
+
 def test_tables(spark):
     rows = [(1, "mail a.b@c.org é 10.0.0.1", "p"), (1, None, None), (2, "", ""), (3, "7 " * 20000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
