@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 2000
 
 # Elements whose content is not text of the page.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "textarea", "select", "button"}
+SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "textarea", "select", "button"}
+# Of these, the ones that browsers read to the end of the page if they are not closed.
+RAW = {"script", "style", "title", "textarea"}
 # Elements that only mark up words inside a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -92,8 +94,10 @@ def page_blocks(page: str) -> list[Block]:
         if not name:
             continue
         if name in SILENT and not token[1]:
+            if name == "svg" and token[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, place)
-            place = end.end() if end else length
+            place = end.end() if end else length if name in RAW else place
             continue
         if name not in INLINE:
             close_block()

@@ -36,3 +36,10 @@ def test_table(spark):
     assert got.columns == ["page_id", "url", "text"]
     assert [r.text for r in got.collect()] == [WANT, WANT, "", ""]
     assert extract_text(pages.limit(0), weights).count() == 0
+
+
+def test_elements_without_a_closing_tag_do_not_swallow_the_page():
+    weights, text = ContentWeights(), "<p>The text of the page is here."
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{text}", weights) == "The text of the page is here."
+    assert main_text(f"<svg width='1'/>{text}<svg><text>no</text></svg>", weights) == "The text of the page is here."
+    assert main_text(f"<button>{text}", weights) == "The text of the page is here."
