@@ -36,11 +36,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "var", "wbr"}
 # Elements that hold what surrounds a page's main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-# The same, told by a word in an element's class, id or role.
+# Words in an element's class, id or role that speak against its text.
 ASIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
                          r"nav\w*|menu|breadcrumbs?|sidebar|header|footer|related|share|social|newsletter|subscribe|"
                          r"comments?|discussion|replies|disqus\w*|search)(?:$|[\s_-])", re.I)
 MARKERS = {"article", "main"}
+WHOLE = {"html", "body", *MARKERS}  # their labels tell of the page, not of their text
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Opening one of these ends an open paragraph.
 _ENDS_P = {"p", "div", "ul", "ol", "dl", "table", "section", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -48,31 +49,33 @@ _ENDS_P = {"p", "div", "ul", "ol", "dl", "table", "section", "article", "main",
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_LINK, _ASIDE = "in a link", "aside"
+_LINK, _ASIDE, _LABEL = "in a link", "aside", "labelled"
 
 
 class Block:
     """Text between two block-level tags, with what the scan needs to know about it."""
 
-    __slots__ = ("text", "words", "linked", "features", "marked")
+    __slots__ = ("text", "words", "linked", "features", "marked", "labels")
 
-    def __init__(self, text: str, linked: int, features: list[str], marked: bool):
+    def __init__(self, text: str, linked: int, features: list[str], marked: bool, labels: list[int]):
         self.text, self.words, self.linked = text, text.count(" ") + 1, linked
         self.features, self.marked = features, marked
+        self.labels = labels  # the labelled elements around it
 
 
 def page_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order.  Broken markup is read as browsers read it, as far as it matters here."""
     found, tags, pieces, linked = [], [], [], 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are aside
+    stack: list[tuple[str, int]] = []  # open elements, and where their tag ends if they are labelled, else 0
     place, length = 0, len(page)
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            aside = [_ASIDE] if any(a for _, a in stack) else []
-            found.append(Block(text, linked, tags + aside, any(n in MARKERS for n, _ in stack)))
+            aside = [_ASIDE] if any(n in ASIDE for n, _ in stack) else []
+            found.append(Block(text, linked, tags + aside, any(n in MARKERS for n, _ in stack),
+                               [at for _, at in stack if at]))
             tags.clear()
         pieces.clear()
         linked = 0
@@ -111,8 +114,14 @@ def page_blocks(page: str) -> list[Block]:
             if name in _ENDS_P and any(n == "p" for n, _ in stack):
                 del stack[next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p"):]
             label = " ".join(filter(None, (x for m in _NAMES.findall(token[3]) for x in m)))
-            stack.append((name, name in ASIDE or bool(label and ASIDE_WORDS.search(label))))
+            stack.append((name, place if name not in WHOLE and label and ASIDE_WORDS.search(label) else 0))
     close_block()
+    held = Counter()
+    for block in found:
+        held.update(dict.fromkeys(block.labels, block.words))
+    half = sum(b.words for b in found) / 2
+    for block in found:  # a label around most of a page's words tells of its layout
+        block.labels = [at for at in block.labels if held[at] <= half]
     return found
 
 
@@ -120,7 +129,7 @@ class ContentWeights:
     """Scores of words and tags; ``fit`` learns them from pages that mark their main text."""
 
     def __init__(self, word: float = 1.0, tags: dict[str, float] | None = None):
-        self.word, self.tags = word, tags if tags is not None else {_LINK: -2.0, _ASIDE: -1e6}
+        self.word, self.tags = word, tags if tags is not None else {_LINK: -2.0, _LABEL: -1.0}
 
     @classmethod
     def fit(cls, pages: Iterator[str]) -> ContentWeights:
@@ -130,27 +139,31 @@ class ContentWeights:
             if any(b.marked for b in blocks):
                 for b in blocks:
                     (inside if b.marked else outside).update(set(b.features))
-                    words[b.marked] += b.words - b.linked
+                    if b.labels:
+                        (inside if b.marked else outside)[_LABEL] += b.words - b.linked
+                    else:
+                        words[b.marked] += b.words - b.linked
                     (inside if b.marked else outside)[_LINK] += b.linked
         if not outside:
             return cls()
         word = max(math.log(words[1] / words[0]), 0.1)
         odds = {t: math.log((inside[t] + 1) / (outside[t] + 1)) for t in inside.keys() | outside.keys()}
-        return cls(word, {t: min(o, -0.01) for t, o in odds.items()} | {_ASIDE: -1e6})
+        return cls(word, {_LABEL: -1.0} | {t: min(o, -0.01) for t, o in odds.items()})
 
     def of_tags(self, block: Block) -> float:
         """The score of the tags between a block and the one before."""
         return sum(self.tags.get(t, -0.5) for t in block.features)
 
     def of_words(self, block: Block) -> float:
-        return (block.words - block.linked) * self.word + block.linked * self.tags.get(_LINK, -2.0)
+        word = self.tags.get(_LABEL, -1.0) if block.labels else self.word
+        return (block.words - block.linked) * word + block.linked * self.tags.get(_LINK, -2.0)
 
 
 def main_text(page: str, weights: ContentWeights) -> str:
     """The best-scoring stretch of blocks, joined by spaces; of equal ones, the first.
 
-    Blocks inside surrounding elements (menus, notices, forms, comments) are left
-    out even where the stretch runs across them.  A page that marks its main
+    Blocks inside surrounding elements (menus, footers, forms) are left out even
+    where the stretch runs across them; a label such as "comments" only lowers the score.  A page that marks its main
     text is searched within the marked parts.
     """
     blocks = page_blocks(page)

@@ -43,3 +43,10 @@ def test_elements_without_a_closing_tag_do_not_swallow_the_page():
     assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{text}", weights) == "The text of the page is here."
     assert main_text(f"<svg width='1'/>{text}<svg><text>no</text></svg>", weights) == "The text of the page is here."
     assert main_text(f"<button>{text}", weights) == "The text of the page is here."
+
+
+def test_layout_labels_do_not_remove_the_text():
+    weights = ContentWeights.fit([PAGE.format(open="<article>", close="</article>")] * 3)
+    page = PAGE.format(open="<article class='post comments-open'>", close="</article>")
+    assert main_text(page.replace("<body>", "<body class='has-sidebar'>"), weights) == WANT
+    assert main_text(PAGE.format(open="<div class='right-sidebar'>", close="</div>"), weights) == WANT
