@@ -163,13 +163,10 @@ def main_text(page: str, weights: ContentWeights) -> str:
     """The best-scoring stretch of blocks, joined by spaces; of equal ones, the first.
 
     Blocks inside surrounding elements (menus, footers, forms) are left out even
-    where the stretch runs across them; a label such as "comments" only lowers the score.  A page that marks its main
-    text is searched within the marked parts.
+    where the stretch runs across them; a label such as "comments" only lowers the
+    score.  Marks of the main text play no part here.
     """
-    blocks = page_blocks(page)
-    if any(b.marked for b in blocks):
-        blocks = [b for b in blocks if b.marked]
-    blocks = [b for b in blocks if _ASIDE not in b.features]
+    blocks = [b for b in page_blocks(page) if _ASIDE not in b.features]
     best, total, start, chosen = 0.0, 0.0, 0, (0, 0)
     for i, block in enumerate(blocks):
         total += weights.of_tags(block)

@@ -50,3 +50,9 @@ def test_layout_labels_do_not_remove_the_text():
     page = PAGE.format(open="<article class='post comments-open'>", close="</article>")
     assert main_text(page.replace("<body>", "<body class='has-sidebar'>"), weights) == WANT
     assert main_text(PAGE.format(open="<div class='right-sidebar'>", close="</div>"), weights) == WANT
+
+
+def test_teasers_marked_as_articles_do_not_replace_the_text():
+    weights = ContentWeights.fit([PAGE.format(open="<article>", close="</article>")] * 3)
+    teasers = "<div class='related'><article><h2>Another page</h2><p>Read this too.</p></article></div>"
+    assert main_text(PAGE.format(open="<div>", close="</div>" + teasers), weights) == WANT
