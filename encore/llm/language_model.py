@@ -4,9 +4,10 @@ Counts of words and word pairs over the whole training text are quantised on a
 logarithmic scale.  One Bloom filter holds them: an entry with level L is
 inserted once for each level from 1 to L, so its count is read back by probing
 level after level until a probe fails.  Probabilities are smoothed from these
-counts.  The filter is broadcast to the workers.  Its size follows the number of
-entries up to ``MAX_FILTER_BITS``; if more entries would come, the count from which
-pairs are kept rises until they fit.
+counts.  The filter's size follows the number of entries.  Up to
+``MAX_BROADCAST_BITS`` it is broadcast to the workers.  A larger one stays divided
+into segments: the keys of each block of texts are sent to their segments, and the
+levels found there come back to the block.  Both ways give the same scores.
 
 The pair model mixes pair and word probabilities.  No single mixing weight suits
 both copied and new text, so every stretch of ``STRETCH`` tokens averages over
@@ -25,17 +26,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.taskcontext import TaskContext
 
 from encore.llm.text import LOWER, blocks, hashes, mix, words
 from encore.session import stable, work_dir
 
-MAX_FILTER_BITS = 1 << 29  # 64 MB
+MAX_BROADCAST_BITS = 1 << 29  # 64 MB
+MAX_SEGMENT_BITS = 1 << 24
 MAX_FREQUENT = 1 << 20  # words broadcast with exact counts
 BITS_PER_ENTRY = 10
 STRETCH = 64
 PAIR_WEIGHTS = (0.0, 0.1, 0.4, 0.9)
 
-_SEGMENTS = 1024  # parts of the filter, built and sent one by one
+_SEGMENTS = 1024  # least number of parts of the filter, built one by one
+_FILTER, _KEYS, _TEXTS = 0, 1, 2  # what a row holds on its way to a segment
 _PROBES = 4
 _WORD_STEPS, _PAIR_STEPS = 4, 1  # levels per doubling of a count
 _END = mix(np.array([1], np.uint64))[0]  # the token after each text, also the context of its first word
@@ -84,12 +88,18 @@ def _estimates(least: int, steps: int, levels: int = 300) -> np.ndarray:
     return np.concatenate([[0.0], least * (low + np.maximum(np.append(low[1:], low[-1]) - 1, low)) / 2])
 
 
+def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each key, by its highest bits; ``segments`` is a power of two."""
+    return (keys >> np.uint64(1) >> np.uint64(64 - segments.bit_length())).astype(np.int64)
+
+
 class CountFilter:
     """Quantised counts behind Bloom-filter probes.  A count may rarely read too high, never too low."""
 
-    def __init__(self, bits: np.ndarray, least_pair: int):
-        self.bits, self.size = bits, len(bits) * 8 // _SEGMENTS
-        self.words, self.pairs = _estimates(1, _WORD_STEPS), _estimates(least_pair, _PAIR_STEPS)
+    words, pairs = _estimates(1, _WORD_STEPS), _estimates(2, _PAIR_STEPS)
+
+    def __init__(self, bits: np.ndarray, segments: int = 1):
+        self.bits, self.size, self.segments = bits, len(bits) * 8 // segments, segments
 
     @staticmethod
     def codes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +112,7 @@ class CountFilter:
         levels, at, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(at):
             code, step = self.codes(keys[at], level + 1)
-            segment = (keys[at] >> np.uint64(54)).astype(np.int64) * self.size
+            segment = _segment(keys[at], self.segments) * self.size
             for _ in range(_PROBES):
                 place = (code & np.uint64(self.size - 1)).astype(np.int64) + segment
                 here = (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
@@ -114,18 +124,14 @@ class CountFilter:
         return levels
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """Put all words and the pairs into one filter, whose size is bounded."""
+def filter_segments(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """All words and pairs as ``segment, bits``, with the number of segments and the bits of each."""
     power = F.floor(F.log2("n") + 1e-9).cast("int")
-    sizes = {(r.word, r.power): r.rows for r in counts.groupBy("word", power.alias("power"))
-             .agg(F.count(F.lit(1)).alias("rows")).collect()}
-    entries = lambda word, least: sum(rows * (1 + (_WORD_STEPS if word else _PAIR_STEPS) * (p - least))
-                                      for (w, p), rows in sizes.items() if w == word and p >= least)
-    least = 1  # as a power of two
-    while least < 40 and (entries(True, 0) + entries(False, least)) * BITS_PER_ENTRY > MAX_FILTER_BITS:
-        least += 1
-    wanted = max((entries(True, 0) + entries(False, least)) * BITS_PER_ENTRY, _SEGMENTS * 64)
-    size = min(MAX_FILTER_BITS, 1 << (int(wanted) - 1).bit_length()) // _SEGMENTS
+    sizes = counts.groupBy("word", power.alias("power")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    entries = sum(r.rows * (1 + _WORD_STEPS * r.power if r.word else 1 + _PAIR_STEPS * (r.power - 1)) for r in sizes)
+    bits = 1 << (max(entries * BITS_PER_ENTRY, _SEGMENTS * 64) - 1).bit_length()
+    segments = max(_SEGMENTS, bits // MAX_SEGMENT_BITS)
+    size = bits // segments
 
     def segment_bits(rows: pa.Table) -> pa.Table:
         keys, levels = rows.column("key").to_numpy().view(np.uint64), rows.column("level").to_numpy()
@@ -136,14 +142,25 @@ def build_filter(counts: DataFrame) -> CountFilter:
                 marks[(code + np.uint64(i) * step) & np.uint64(size - 1)] = True
         return pa.table({"segment": rows.column("segment")[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    level = F.when(F.col("word"), _level(F.col("n"), _WORD_STEPS)).otherwise(_level(F.col("n") / 2 ** least, _PAIR_STEPS))
-    built = (counts.where(F.col("word") | (F.col("n") >= 2 ** least))
-             .select(F.shiftrightunsigned("key", 54).cast("int").alias("segment"), "key", level.alias("level"))
-             .groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary").toArrow())
-    bits = np.zeros(_SEGMENTS * size // 8, dtype=np.uint8)
-    for segment, part in zip(built.column("segment").to_pylist(), built.column("bits")):
+    level = F.when(F.col("word"), _level(F.col("n"), _WORD_STEPS)).otherwise(_level(F.col("n") / 2, _PAIR_STEPS))
+    built = (counts.select(F.shiftrightunsigned("key", 65 - segments.bit_length()).cast("int").alias("segment"),
+                           "key", level.alias("level"))
+             .groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary"))
+    return built, segments, size
+
+
+def _gathered(built: DataFrame, segments: int, size: int) -> CountFilter:
+    """All segments as one filter."""
+    found = built.toArrow()
+    bits = np.zeros(segments * size // 8, dtype=np.uint8)
+    for segment, part in zip(found.column("segment").to_pylist(), found.column("bits")):
         bits[segment * size // 8:(segment + 1) * size // 8] = np.frombuffer(part.as_buffer(), np.uint8)
-    return CountFilter(bits, 2 ** least)
+    return CountFilter(bits, segments)
+
+
+def build_filter(counts: DataFrame) -> CountFilter:
+    """Put all words and pairs into one filter."""
+    return _gathered(*filter_segments(counts))
 
 
 def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -159,14 +176,13 @@ def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found.column("n").to_numpy()[order]
 
 
-def _model_score(keys: np.ndarray, first: np.ndarray, distinct: np.ndarray, which: np.ndarray, model: CountFilter,
-                 total: float) -> np.ndarray:
-    """log10 probability of each text by the filter's counts; the tokens are ``distinct[which]``."""
-    count = model.words[model.level(distinct)][which]
+def _model_score(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total: float) -> np.ndarray:
+    """log10 probability of each text by the filter's levels for its tokens and their pairs."""
+    count = CountFilter.words[words]
     single = (count + 0.1) / total
     context = np.roll(count, 1)
-    context[first[:-1]] = model.words[model.level(np.array([_END]))[0]]
-    paired = np.minimum(model.pairs[model.level(_pairs(keys, first))], np.minimum(count, context))
+    context[first[:-1]] = count[-1:]  # the last token is an end, the context of first words
+    paired = np.minimum(CountFilter.pairs[pairs], np.minimum(count, context))
     paired = np.where(context > 0, paired / np.maximum(context, 1), single)
     sizes = np.diff(first)
     stretches = -(-sizes // STRETCH)
@@ -177,6 +193,72 @@ def _model_score(keys: np.ndarray, first: np.ndarray, distinct: np.ndarray, whic
     return np.bincount(owner, mixed, minlength=len(sizes)) / np.log(10)
 
 
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace keys by their levels; each segment's bits come before its keys."""
+    segment, model = None, None
+    for batch in batches:
+        found = []
+        for at, kind, data in zip(*(batch.column(c).to_pylist() for c in ("segment", "kind")), batch.column("data")):
+            if kind == _FILTER:
+                segment, model = at, CountFilter(np.frombuffer(data.as_py(), np.uint8))
+            elif kind == _KEYS:
+                keys = np.frombuffer(data.as_buffer(), np.uint64)
+                levels = model.level(keys) if at == segment else np.zeros(len(keys))  # a segment without entries has no bits
+                found.append(levels.astype(np.uint8).tobytes())
+            else:
+                found.append(data.as_py())
+        kept = batch.filter(pa.array(batch.column("kind").to_numpy() != _FILTER))
+        yield kept.set_column(kept.schema.get_field_index("data"), "data", pa.array(found, pa.binary()))
+
+
+def _score_by_segments(source: DataFrame, describe, built: DataFrame, segments: int, total: float, schema: str) -> DataFrame:
+    """Score texts where the filter is too large for one worker."""
+    columns = ["segment", "block", "kind", "data"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for rows, data, offsets in blocks(batches, "text", 1 << 21):
+            texts, keys, first, *_ = describe(rows, data, offsets)
+            distinct, which = np.unique(np.concatenate([keys, _pairs(keys, first)]), return_inverse=True)
+            for name, part in (("words", which[:len(keys)]), ("pairs", which[len(keys):])):
+                texts = texts.append_column(name, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(part, pa.int32())))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, texts.schema) as stream:
+                stream.write_batch(texts)
+            used, begins = np.unique(_segment(distinct, segments), return_index=True)  # keys are in order of segments
+            parts = [p.tobytes() for p in np.split(distinct, begins[1:])]
+            yield pa.record_batch([pa.array([*used, block % segments], pa.int32()), pa.array([block] * (len(used) + 1)),
+                                   pa.array([_KEYS] * len(used) + [_TEXTS], pa.int32()),
+                                   pa.array([*parts, sink.getvalue().to_pybytes()], pa.binary())], columns)
+            block += 1
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scored() -> pa.RecordBatch:
+            level = np.frombuffer(b"".join(levels), np.uint8)
+            first = np.concatenate([[0], np.cumsum(texts.column("n_tokens").to_numpy())])
+            words, pairs = (level[texts.column(c).flatten().to_numpy()] for c in ("words", "pairs"))
+            out = texts.drop_columns(["words", "pairs"])
+            return out.append_column("score", pa.array(_model_score(words, pairs, first, total)))
+
+        texts, levels = None, []
+        for batch in batches:
+            for kind, data in zip(batch.column("kind").to_pylist(), batch.column("data")):
+                if kind == _TEXTS:  # comes first of its block
+                    if texts is not None:
+                        yield scored()
+                    texts, levels = pa.ipc.open_stream(data.as_py()).read_next_batch(), []
+                else:
+                    levels.append(data.as_py())
+        if texts is not None:
+            yield scored()
+
+    row = "segment int, block bigint, kind int, data binary"
+    bits = built.select("segment", F.lit(-1).cast("bigint").alias("block"), F.lit(_FILTER).alias("kind"), F.col("bits").alias("data"))
+    return (source.mapInArrow(send, row).unionByName(bits)
+            .repartition("segment").sortWithinPartitions("segment", "kind").mapInArrow(_probe, row)
+            .repartition("block").sortWithinPartitions("block", F.desc("kind"), "segment").mapInArrow(finish, schema))
+
+
 def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text; the model learns from the rows where ``train`` holds.
 
@@ -196,28 +278,39 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
     sums = counts.where("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     trained = sums["n"] or 0
     total = trained + 0.1 * (sums["v"] + 1)
-    shared = spark.sparkContext.broadcast((build_filter(counts), *_frequent_words(counts)))
+    built, segments, size = filter_segments(counts)
+    whole = segments * size <= MAX_BROADCAST_BITS
+    shared = spark.sparkContext.broadcast((_gathered(built, segments, size) if whole else None, *_frequent_words(counts)))
+
+    def describe(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray, ...]:
+        """All but the score of each text, and the tokens' keys, which are ``distinct[which]``."""
+        _, frequent, frequent_counts = shared.value
+        keys, first = _tokens(data, offsets)
+        distinct, which = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
+        known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
+        logs = np.zeros(len(distinct))
+        logs[known] = np.log10((frequent_counts[at[known]] + 0.1) / total)
+        known, logs = known[which], logs[which]
+        rare = np.concatenate([[0], np.cumsum(~known)])[first]
+        return pa.record_batch(
+            [rows.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
+             pa.array(np.add.reduceat(logs, first[:-1])),
+             pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64)))],
+            ["id", "n_tokens", "known", "base", "rare"]), keys, first, distinct, which
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, frequent_counts = shared.value
+        model = shared.value[0]
         for rows, data, offsets in blocks(batches, "text"):
-            keys, first = _tokens(data, offsets)
-            distinct, which = np.unique(keys, return_inverse=True)
-            at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
-            known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
-            logs = np.zeros(len(distinct))
-            logs[known] = np.log10((frequent_counts[at[known]] + 0.1) / total)
-            known, logs = known[which], logs[which]
-            rare = np.concatenate([[0], np.cumsum(~known)])[first]
-            yield pa.record_batch(
-                [rows.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
-                 pa.array(np.add.reduceat(logs, first[:-1])), pa.array(_model_score(keys, first, distinct, which, model, total)),
-                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64)))],
-                ["id", "n_tokens", "known", "base", "score", "rare"])
+            texts, keys, first, distinct, which = describe(rows, data, offsets)
+            levels = model.level(distinct)[which], model.level(_pairs(keys, first))
+            yield texts.append_column("score", pa.array(_model_score(*levels, first, total)))
 
     kind = source.schema["id"].dataType.simpleString()
-    scored = stable(source.select("id", "text").mapInArrow(
-        score, f"id {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>"))
+    schema = f"id {kind}, n_tokens bigint, known bigint, base double, rare array<bigint>, score double"
+    texts = source.select("id", "text")
+    scored = stable(texts.mapInArrow(score, schema) if whole else
+                    _score_by_segments(texts, describe, built, segments, total, schema))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     n = F.coalesce("n", F.lit(0))
     rest = (scored.select("row", F.explode("rare").alias("key"))

@@ -57,6 +57,17 @@ def test_counts_are_read_back(spark):
     assert (absent > 0).mean() < 0.03
 
 
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
+    docs = spark.createDataFrame(_texts(), "doc_id long, text string, score double").repartition(3)
+    monkeypatch.setattr(lm, "MAX_SEGMENT_BITS", 1 << 6)
+    want = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") < 70).collect()}
+    monkeypatch.setattr(lm, "MAX_BROADCAST_BITS", 1 << 10)
+    got = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") < 70).collect()}
+    assert got.keys() == want.keys()
+    for i, row in want.items():
+        assert tuple(got[i]) == pytest.approx(tuple(row), abs=1e-9)
+
+
 def test_no_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = lm.language_model_scores(docs, F.lit(False)).first()
