@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, extraction, language_model, mixing, neighbours, personal_data, simhash, topk, toxicity, wordpiece
+from encore.llm import bpe, extraction, language_model, mixing, neighbours, personal_data, pieces, simhash, topk, toxicity, wordpiece
 
 
 def _held_out(parts: int, part: int):
@@ -106,6 +106,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    listed = F.concat_ws(",", F.col("piece_ids").cast("array<string>"))
+    return (pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+            .select("doc_id", F.size("piece_ids").cast("bigint").alias("n_tokens"),
+                    F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
