@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore import DEFAULT_AS_OF
 from encore.operators import billing as bl
+from encore.operators import recognition
 from encore.operators.base import distinct_payments
 from encore.sources.tables import Dataset
 
@@ -32,6 +33,11 @@ def billing_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return bl.billing_reconciliation(Dataset(spark, data_dir), as_of)
 
 
+def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed, earned and still deferred revenue per month and currency."""
+    return recognition.revenue_recognition(Dataset(spark, data_dir))
+
+
 def subscription_days(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 180) -> DataFrame:
     """Covered days of each subscription in the last ``days`` dates."""
     return bl.subscription_days(Dataset(spark, data_dir), as_of, days)
@@ -175,3 +181,20 @@ SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(*) AS fai
        avg(wait)::DOUBLE AS avg_days_to_recover
 FROM w GROUP BY 1
 """
+
+REVENUE_RECOGNITION_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, subscription_id, upper(trim(currency)) AS currency, amount, payment_date
+           FROM payments WHERE lower(trim(status)) = 'succeeded'),
+q AS (SELECT p.*, (amount * 100)::HUGEINT AS c,
+             CAST(payment_date + CASE WHEN pl.plan_name ILIKE '%annual%' THEN INTERVAL 12 MONTH ELSE INTERVAL 1 MONTH END AS DATE) AS e
+      FROM p LEFT JOIN subscriptions s ON s.subscription_id = p.subscription_id LEFT JOIN plans pl ON pl.plan_id = s.plan_id),
+m AS (SELECT *, CAST(unnest(generate_series(date_trunc('month', payment_date), date_trunc('month', e - 1), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM q),
+d AS (SELECT *, e - payment_date AS days, greatest(0, month - payment_date) AS d0,
+             least(CAST(month + INTERVAL 1 MONTH AS DATE), e) - payment_date AS d1 FROM m),
+r AS (SELECT month, currency, CASE WHEN payment_date >= month THEN c ELSE 0 END AS billed,
+             sign(c) * ((2 * abs(c) * d1 + days) // (2 * days) - (2 * abs(c) * d0 + days) // (2 * days)) AS earned FROM d),
+g AS (SELECT month, currency, sum(billed) AS billed, sum(earned) AS earned FROM r GROUP BY 1, 2)
+SELECT month, currency, billed / 100 AS billed, earned / 100 AS earned,
+       sum(billed - earned) OVER (PARTITION BY currency ORDER BY month) / 100 AS deferred FROM g
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import DEFAULT_AS_OF
 from encore.functions.expr import as_date
-from encore.operators import forecast, ml
+from encore.operators import forecast, ml, value
 from encore.session import work_dir
 from encore.sources.tables import Dataset
 
@@ -66,6 +66,18 @@ def churn_forecast(spark: SparkSession, data_dir: str, month="2026-05-01", out_d
     return spark.read.parquet(out).where(F.col("month") == as_date(month)).select("customer_id", "lost", "probability")
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff="2025-06-18", months: int = 12,
+                            as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Forecast revenue of the ``months`` from ``cutoff`` per paying customer, beside what they went on to pay.
+
+    The forecast from ``as_of``, whose outcome is still open, is written to
+    ``<out_dir>/from=<as_of>`` (by default in a new folder of the shared one).
+    """
+    ds, out = Dataset(spark, data_dir), out_dir or work_dir(spark, "customer_value")
+    value.customer_value_forecast(ds, as_of, months).drop("revenue").write.mode("overwrite").parquet(f"{out}/from={as_of}")
+    return value.customer_value_forecast(ds, cutoff, months).withColumnRenamed("revenue", "actual_revenue")
+
+
 CHURN_FEATURES_SQL = """
 WITH mins AS (SELECT customer_id, avg(minutes) AS m FROM activity GROUP BY customer_id),
 fails AS (SELECT s.customer_id, count(DISTINCT p.payment_id) AS n FROM payments p

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import DEFAULT_AS_OF
-from encore.operators import approx, profile, spells
+from encore.operators import approx, profile, spells, survival
 from encore.sources.tables import Dataset
 
 
@@ -19,6 +19,11 @@ def tenure_by_cohort(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return spells.tenure_by_cohort(Dataset(spark, data_dir), as_of)
 
 
+def tenure_survival_by_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of subscribers staying longer than each number of days, per plan they began on."""
+    return survival.survival_curve(survival.plan_spells(Dataset(spark, data_dir), as_of), "plan_id")
+
+
 def customer_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One profile row per customer."""
     return profile.customer_360(Dataset(spark, data_dir), as_of)
@@ -66,6 +71,19 @@ SELECT CAST(date_trunc('month', f) AS DATE) AS cohort, count(*) AS customers,
 FROM t GROUP BY 1
 """
 
+TENURE_SURVIVAL_BY_PLAN_SQL = f"""
+WITH s AS ({SUBSCRIPTION_SPELLS_SQL}),
+t AS (SELECT (SELECT p.plan_id FROM subscriptions p WHERE p.customer_id = s.customer_id AND p.start_date = s.spell_start
+                AND (p.end_date IS NULL OR p.end_date >= p.start_date) ORDER BY p.subscription_id LIMIT 1) AS plan_id,
+             least(spell_end, DATE '2026-06-18') - spell_start + 1 AS days, spell_end < DATE '2026-06-18' AS gone
+      FROM s WHERE spell_start <= DATE '2026-06-18'),
+r AS (SELECT DISTINCT plan_id, days FROM t WHERE gone),
+c AS (SELECT r.plan_id, r.days, count(*) AS at_risk, count(*) FILTER (gone AND t.days = r.days) AS lost
+      FROM r JOIN t ON t.plan_id = r.plan_id AND t.days >= r.days GROUP BY 1, 2)
+SELECT a.plan_id, a.days::INTEGER AS tenure_days, a.at_risk, a.lost, product(1 - b.lost / b.at_risk) AS survival
+FROM c a JOIN c b ON b.plan_id = a.plan_id AND b.days <= a.days GROUP BY 1, 2, 3, 4
+"""
+
 CUSTOMER_360_SQL = """
 WITH subs AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort, count(*) AS n
               FROM subscriptions GROUP BY customer_id),
