@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
 
@@ -121,3 +123,12 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         out[part] = (total[ends[part] - origin] - total[begin]) * down[begin]
         first = last
     return mix(out)
+
+
+def row_share(df: DataFrame) -> Column:
+    """A number from 0 to 1 drawn from all columns of a row, the same in every run.
+
+    Copies of a text are drawn apart as long as their rows differ in anything.
+    """
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.pmod(F.xxhash64(*hashable), F.lit(1 << 20)) / F.lit(float(1 << 20))

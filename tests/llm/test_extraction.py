@@ -1,5 +1,7 @@
 """Main-text extraction on small made-up pages."""
 
+import time
+
 from encore.llm.extraction import ContentWeights, extract_text, fit_content_weights, main_text
 
 BODY = "A long first paragraph with many words in it &amp; more. "
@@ -56,3 +58,42 @@ def test_teasers_marked_as_articles_do_not_replace_the_text():
     weights = ContentWeights.fit([PAGE.format(open="<article>", close="</article>")] * 3)
     teasers = "<div class='related'><article><h2>Another page</h2><p>Read this too.</p></article></div>"
     assert main_text(PAGE.format(open="<div>", close="</div>" + teasers), weights) == WANT
+
+
+def _weights():
+    """Learned from pages whose lists lie in menus only."""
+    return ContentWeights.fit([PAGE.format(open="<article>", close="</article>")] * 3)
+
+
+def test_labelled_blocks_within_the_text_are_left_out():
+    advert = "<div class='ad'>Buy one now and get another one of them for free today.</div>"
+    signup = "<div class='newsletter'><form><p>Read us every week.</p><input><button>Go</button></form></div>"
+    page = f"<body><h1>Title</h1><p>The first part of the text.</p>{advert}<p>More of it.</p>{signup}<p>The end.</p></body>"
+    for weights in (_weights(), ContentWeights()):
+        assert main_text(page, weights) == "Title The first part of the text. More of it. The end."
+
+
+def test_lists_tables_and_quotes_belong_to_the_text():
+    page = ("<nav><ul><li><a>Home</a></li></ul></nav><h1>Title</h1><p>Intro short.</p><ul><li>One thing</li><li>Another</li></ul>"
+            "<p>Ends.</p><table><tr><th>Year</th><td>1999</td></tr></table><blockquote>So it was.</blockquote><ol><li>A</li><li>B</li></ol>"
+            "<p>Done.</p><footer>Site</footer>")
+    want = "Title Intro short. One thing Another Ends. Year 1999 So it was. A B Done."
+    assert main_text(page, _weights()) == main_text(page, ContentWeights()) == want
+
+
+def test_a_form_around_the_whole_page_is_its_layout():
+    form = "<form><input><p>Your name, please</p></form>"
+    page = f"<body><form action='/'><nav>Menu</nav><h1>Title</h1><p>All of the text of this page.</p>{form}<p>More text.</p></form></body>"
+    assert main_text(page, _weights()) == "Title All of the text of this page. More text."
+
+
+def test_broken_pages_take_time_in_proportion():
+    broken = {"<li>": "", "<a href=\"x": "", "<b '": "", "<svg>": "x ", "<div class=ad>": "word ", "</p": "", "<!-": "", "<p class='": "a>"}
+    for start, rest in broken.items():
+        times = []
+        for size in (20_000, 80_000):
+            page = "<p>Text.</p>" + (start + rest) * (size // len(start + rest))
+            began = time.process_time()
+            main_text(page, ContentWeights())
+            times.append(time.process_time() - began)
+        assert times[1] < max(10 * times[0], 0.5), start
