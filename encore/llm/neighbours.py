@@ -34,6 +34,7 @@ from encore.session import stable
 
 SAMPLE_ROWS = 20_000
 LEAF_CHUNK = 4096
+LEAF_LEAST = 16
 SALT_ROWS = 4096
 
 
@@ -128,21 +129,40 @@ def _placed(forest, width: int, visits: int):
     return place
 
 
-def _rerank(width: int, most: int):
-    """Exact scores of one leaf chunk's members for the queries that came to it."""
+def highest(scores: np.ndarray, most: int) -> np.ndarray:
+    """The columns of each row's ``most`` highest scores; of equal ones, the first columns."""
+    if scores.shape[1] <= most:
+        return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    at = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+    least = np.take_along_axis(scores, at, axis=1).min(axis=1)
+    for row in np.flatnonzero((scores >= least[:, None]).sum(axis=1) > most):
+        above = np.flatnonzero(scores[row] > least[row])
+        at[row] = np.concatenate([above, np.flatnonzero(scores[row] == least[row])[:most - len(above)]])
+    return at
+
+
+def _rerank(width: int, most: int, longest: float):
+    """Scores of one leaf chunk's members for the queries that came to it.
+
+    They are cut to 44 binary places of the largest possible one, so that sums
+    which differ only in their rounding are equal, and ties go to the smaller id.
+    """
+    unit = max(longest ** 2, np.finfo(float).tiny * 2.0 ** 44) * 2.0 ** -44
+
     def score(queries: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("rep")
         reps = members.column("rep").to_numpy()
         found = matrix(queries.column("vec"), width) @ matrix(members.column("vec"), width).T
-        kept = min(most, len(reps))
-        at = np.argpartition(-found, kept - 1, axis=1)[:, :kept] if kept else np.zeros((len(found), 0), np.int64)
-        return pa.table({"query": np.repeat(queries.column("rep").to_numpy(), kept), "rep": reps[at.ravel()],
+        found = np.rint(found / unit) * unit
+        at = highest(found, most)
+        return pa.table({"query": np.repeat(queries.column("rep").to_numpy(), at.shape[1]), "rep": reps[at.ravel()],
                          "score": np.take_along_axis(found, at, axis=1).ravel()})
 
     return score
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", trees: int = 8, depth: int = 6, visits: int = 60) -> DataFrame:
+                       vector_col: str = "embedding", trees: int = 8, depth: int = 6, visits: int = 80) -> DataFrame:
     """``query_id, rank, id_col, score``: the k nearest found of every query row.
 
     Queries are the rows where ``is_query`` holds; candidates are all rows with
@@ -150,9 +170,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
     the smaller id.  Rows whose vector is null, zero, empty or holds a null or
     non-finite component take no part; shorter vectors count as ending in
     zeros.  ``visits`` is the number of leaves a query searches, of
-    ``trees * 2 ** depth``; a query's own leaves come first, and a table of up to
-    a few thousand vectors is searched whole.  An empty table gives an empty
-    result, and other columns play no part.
+    ``trees * 2 ** depth``; a query's own leaves come first.  Trees are lower where leaves
+    would hold fewer than ``LEAF_LEAST`` vectors.  An empty table gives an
+    empty result, and other columns play no part.
     """
     spark, most = table.sparkSession, k + 1  # one more, as a query's own row is taken out at the end
     zero = F.forall("vec", lambda x: x == 0)
@@ -162,10 +182,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
     size = classes.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("w"), F.max(length).alias("l")).first()
     width, every = max(size["w"] or 0, 1), max(1, math.ceil(size["n"] / SAMPLE_ROWS))
     sample = classes.where(F.pmod(F.xxhash64("rep"), F.lit(every)) == 0).select("vec").limit(SAMPLE_ROWS).toArrow()
-    if size["n"] <= LEAF_CHUNK:
-        trees, depth, visits = 1, 4, 16
-    forest = spark.sparkContext.broadcast(
-        ProjectionForest(matrix(sample.column("vec"), width), math.sqrt(size["l"] or 0.0), trees, depth))
+    longest = math.sqrt(size["l"] or 0.0)
+    depth = min(depth, max(0, int(math.log2(max(size["n"], 1) / LEAF_LEAST))))
+    forest = spark.sparkContext.broadcast(ProjectionForest(matrix(sample.column("vec"), width), longest, trees, depth))
 
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema.fields}
     schema = f"leaf bigint, rep {kinds['rep']}, vec {kinds['vec']}"
@@ -175,7 +194,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col:
     asking = (classes.where("asked").select("rep", "vec").mapInArrow(_placed(forest, width, visits), schema)
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
     scored = (asking.groupBy("leaf", "chunk").cogroup(members.groupBy("leaf", "chunk"))
-              .applyInArrow(_rerank(width, most), "query bigint, rep bigint, score double"))
+              .applyInArrow(_rerank(width, most, longest), "query bigint, rep bigint, score double"))
 
     near = Window.partitionBy("query").orderBy(F.desc("score"), "rep")
     best = (scored.groupBy("query", "rep").agg(F.max("score").alias("score"))

@@ -51,14 +51,23 @@ def test_small_and_empty_tables(spark):
         assert search(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
-def test_small_tables_are_searched_whole(spark):
+def test_a_search_of_all_leaves_equals_brute_force(spark):
     rows = _vectors(500, seed=3)
-    got = _found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, k=9))
+    got = _found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, k=9, visits=512))
     want = _brute(rows, 20, 9, lambda v: v)
     assert {q: [i for i, _ in hits] for q, hits in got.items()} == {q: [i for i, _ in hits] for q, hits in want.items()}
     assert all(abs(a[1] - b[1]) < 1e-12 for q in want for a, b in zip(got[q], want[q]))
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    """Different vectors with one and the same inner product, in every leaf and across leaves."""
+    rng = np.random.default_rng(8)
+    rows = [(0, [1.0] + [0.0] * 11, "", 0)]
+    rows += [(i, [0.5, *rng.standard_normal(11).tolist()], "", 0) for i in range(1, 300)]
+    got = _found(nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, visits=512))
+    assert got == {0: [(i, 0.5) for i in range(1, 21)]}
+
+
 def test_forest_recall(spark):
     rng = np.random.default_rng(5)
     data = rng.standard_normal((6000, 16)) * rng.uniform(0.5, 2, (6000, 1))
