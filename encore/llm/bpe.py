@@ -13,6 +13,7 @@ process and broadcast.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from encore.llm.text import blocks
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_MERGE = np.int64(1 << 40)
+LONG_WORD = 400  # a word of more bytes is merged by itself
 _ENCODE_BYTES = 1 << 20
 
 
@@ -79,28 +81,68 @@ class BytePairEncoder:
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Merge rank of each symbol with the next of its word."""
         ranks = np.full(len(symbols), _NO_MERGE)
-        keys = symbols[:-1] * self.size + symbols[1:]
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        known = (self.pair_keys[at] == keys) & (word[:-1] == word[1:])
-        ranks[:-1][known] = self.ranks[at[known]]
+        ranks[:-1] = np.where(word[:-1] == word[1:], self._ranks_of(symbols[:-1], symbols[1:]), _NO_MERGE)
         return ranks
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.ranks[at], _NO_MERGE)
+
+    def _merge_long_word(self, symbols: np.ndarray) -> np.ndarray:
+        """The tokens of one long word.  Pairs wait by rank, and only those next to a merge are looked up again."""
+        n = len(symbols)
+        ranks = self._pair_ranks(symbols, np.zeros(n, dtype=np.int64))
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        waiting: dict[int, list[int]] = {}
+        for place in np.flatnonzero(ranks < _NO_MERGE).tolist():
+            waiting.setdefault(int(ranks[place]), []).append(place)
+        queue = list(waiting)
+        heapq.heapify(queue)
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(waiting.pop(rank))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            at = _every_other(at, np.append(-1, after[at[:-1]]) == at)
+            gone = after[at]
+            symbols[at], symbols[gone], ranks[gone] = self.merged[rank], -1, _NO_MERGE
+            after[at] = after[gone]
+            before[after[at][after[at] < n]] = at[after[at] < n]
+            left = np.unique(np.concatenate([at, before[at]]))
+            left = left[left >= 0]
+            right = after[left]
+            last = right >= n
+            found = self._ranks_of(symbols[left], symbols[np.where(last, 0, right)])
+            ranks[left] = np.where(last, _NO_MERGE, found)
+            for place, new in zip(left.tolist(), ranks[left].tolist()):
+                if new < _NO_MERGE:
+                    if new not in waiting:
+                        waiting[new] = []
+                        heapq.heappush(queue, new)
+                    waiting[new].append(place)
+        return symbols[symbols >= 0]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after another, and the number of each word's tokens."""
         raw = [b"" if w in self.special else w.encode() for w in words]
-        symbols = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        word = np.repeat(np.arange(len(words)), [len(r) for r in raw])
         fixed = [i for i, w in enumerate(words) if w in self.special]
         done = [(np.array(fixed, dtype=np.int64), np.array([self.special[words[i]] for i in fixed], dtype=np.int64))]
+        for i, word in enumerate(raw):
+            if len(word) > LONG_WORD:
+                tokens = self._merge_long_word(self.byte_ids[np.frombuffer(word, dtype=np.uint8)])
+                done.append((np.full(len(tokens), i), tokens))
+                raw[i] = b""
+        symbols = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(r) for r in raw])
         while len(symbols):
             ranks = self._pair_ranks(symbols, word)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
             chosen = (ranks == best) & (best < _NO_MERGE)
-            # In a run of equal symbols, pairs overlap: take every other one from the left.
             at = np.flatnonzero(chosen)
-            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            at = _every_other(at, np.diff(at, prepend=-2) == 1)
             symbols[at] = self.merged[best[at]]
             keep = np.ones(len(symbols), dtype=bool)
             keep[at + 1] = False
@@ -126,6 +168,13 @@ class BytePairEncoder:
         return _gather(self.piece_bytes, self.piece_ends, ids)[0].tobytes().decode("utf-8", errors="replace")
 
 
+def _every_other(at: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """In a run of equal symbols, pairs overlap the one before: take every other one from the left."""
+    place = np.arange(len(at))
+    run = np.maximum.accumulate(np.where(overlaps, 0, place))
+    return at[(place - run) % 2 == 0]
+
+
 def _gather(flat: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the picked pieces of ``flat`` (piece ``i`` ends at ``ends[i]``); also their new ends."""
     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends

@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\s]+")), F.lit(0)).cast("bigint")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     sized = docs.select(row, source.alias("source"), tokens.alias("tokens"),
-                        _uniform(F.lit(seed), F.col(id_col), F.length(text_col)).alias("draw"))
+                        _uniform(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"))
     plan = stable(source_plan(sized.groupBy("source").agg(F.sum("tokens").alias("tokens")), entropy, max_repeats))
     blocks = F.least(F.lit(MAX_BLOCKS), F.greatest(F.lit(1), F.ceil(F.col("total") / BLOCK_TOKENS)))
     plan = plan.select("source", F.col("tokens").alias("total"), "passes", F.floor("passes").alias("full"))

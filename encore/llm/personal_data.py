@@ -26,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.text import blocks
+from encore.llm.text import blocks, sample_share
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 4000
+SAMPLE_CHARS = 60_000_000  # of the texts learned from
 ROUNDS = 20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -225,7 +226,7 @@ def _with_marks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def fit_field(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_TEXTS) -> SkipChainField:
     """Learn from at most ``sample`` texts of up to 200,000 characters with a digit or an at sign, drawn by their hash."""
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("length(text) <= 200000")
-    share = min(1.0, 10 * sample / max(docs.count(), 1))  # about a tenth of texts hold such marks
+    share = sample_share(texts, 10 * sample, 10 * SAMPLE_CHARS)  # about a tenth of texts hold such marks
     drawn = (texts.where(F.pmod(F.xxhash64("text", F.lit("field")), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
              .where(F.col("text").rlike("[0-9@]")).limit(sample))
     return SkipChainField.fit([r.text for r in drawn.collect()])

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.text import LOWER, blocks, hashes, mix, runs, utf8
+from encore.llm.text import LOWER, blocks, hashes, mix, runs, sample_share, utf8
 
 PREFIXES = (4, 5, 6)  # bytes
 MAX_FEATURES = 4096
 MAX_CHARS = 200_000  # longest text used for training; scoring has no such limit
+SAMPLE_CHARS = 60_000_000  # of a training sample
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = _LETTER[128:] = True
@@ -111,8 +112,8 @@ def _train(row: np.ndarray, feature: np.ndarray, texts: int, positives: int, wid
 
 
 def _sample(texts: DataFrame, most: int) -> pa.Array:
-    """At most ``most`` texts, drawn by the hash of the text."""
-    share = min(1.0, most / max(texts.count(), 1))
+    """At most ``most`` texts, drawn by the hash of the text, and fewer where texts are very long."""
+    share = sample_share(texts, most, SAMPLE_CHARS)
     drawn = texts.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
     return drawn.limit(most).toArrow().column("text").combine_chunks()
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -36,6 +37,19 @@ def test_ids_and_text_equal_the_library(encoder):
         assert encoder.decode(ids) == library.decode(want, skip_special_tokens=False) == text
 
 
+def test_long_words_equal_the_library_in_little_time(encoder):
+    """Words of random letters, of few letters and of one, up to 100,000 letters."""
+    library, rng = Tokenizer.from_file(PATH), random.Random(9)
+    words = ["".join(rng.choice(p) for _ in range(n)) for p in ("abcdefghijklmnopqrstuvwxyz", "etaoin", "ab", "a", "éß漢") for n in (401, 5000)]
+    for word in words:
+        assert encoder.encode([word, "x"])[0].tolist() == library.encode(word, add_special_tokens=False).ids
+    word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(100_000))
+    began = time.process_time()
+    ids = encoder.encode([word])[0]
+    assert time.process_time() - began < 4
+    assert ids.tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_bytes_that_are_not_text_decode_like_the_library(encoder):
     library = Tokenizer.from_file(PATH)
     rng = random.Random(5)
