@@ -29,13 +29,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("rows"))
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"])).select(*[docs[c] for c in docs.columns], "rows")
-    repeated = found.where("rows > 1").dropDuplicates(["doc_id"])
-    return found.where("rows = 1").unionByName(repeated).drop("rows")
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by two hashes of all their columns, so documents without an
+    id or with the id of another one are kept like any other.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    hashed = docs.select(row, "doc_id", "text", *[F.xxhash64(F.lit(i), *docs.columns).alias(f"hash{i}") for i in (1, 2)])
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash1", "hash2").alias("place")
+    groups = simhash.near_duplicate_groups(hashed.select(place, "text"), id_col="place")
+    kept = (groups.where("place = component_id").groupBy("place.hash1", "place.hash2")
+            .agg(F.count(F.lit(1)).alias("copies")))
+    found = hashed.select("doc", "hash1", "hash2").join(kept, ["hash1", "hash2"])
+    repeated = found.where("copies > 1").dropDuplicates(["hash1", "hash2"])
+    return found.where("copies = 1").unionByName(repeated).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
