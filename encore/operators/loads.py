@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,13 @@ from encore.sources.tables import SCHEMAS, Dataset
 PAYMENT_STATUSES = ("succeeded", "failed", "refunded")
 
 
-def validate_payments(ds: Dataset) -> tuple[DataFrame, DataFrame]:
-    """Split raw payments into kept rows and quarantined rows with every reason.
+def tag_payments(ds: Dataset) -> DataFrame:
+    """Distinct payments with ``reasons``, every reason that speaks against them; an empty array means none.
 
     Repeated rows collapse to one; status is trimmed and lower-cased, currency
     trimmed and upper-cased.  A payment is quarantined for an unknown status, a
     negative amount, a currency no market uses, an unknown method or a missing
-    subscription.  Returns ``(kept, quarantined)``; the quarantine carries a
-    ``reasons`` array.
+    subscription.
     """
     pay = distinct_payments(ds).withColumns({"status": norm_status("status"), "currency": norm_currency("currency")})
     currencies = ds.small_side("markets", ds.table("markets").select(
@@ -39,22 +39,29 @@ def validate_payments(ds: Dataset) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_cur_ok").isNull(), F.lit("unknown_currency")),
         F.when(F.col("_method_ok").isNull(), F.lit("unknown_method")),
         F.when(F.col("_sub_ok").isNull(), F.lit("missing_subscription"))))
-    cols = [f.name for f in SCHEMAS["payments"].fields]
-    tagged = flagged.withColumn("reasons", reasons)
-    kept = tagged.where(F.size("reasons") == 0).select(*cols)
-    quarantined = tagged.where(F.size("reasons") > 0).select(*cols, "reasons")
-    return kept, quarantined
+    return flagged.select(*[f.name for f in SCHEMAS["payments"].fields], reasons.alias("reasons"))
+
+
+def validate_payments(ds: Dataset) -> tuple[DataFrame, DataFrame]:
+    """The payments of :func:`tag_payments` as ``(kept, quarantined)``; the latter keep their ``reasons``."""
+    tagged = tag_payments(ds)
+    return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
 def load_validated_payments(ds: Dataset, out_dir: str) -> DataFrame:
-    """Write the clean payments and the quarantine under ``out_dir``; return the clean table.
+    """Write every payment once, clean or quarantined, to ``<out_dir>/payments``; return the clean ones.
 
-    Both outputs are replaced on every run, so a rerun never duplicates them.
+    The folders ``outcome=clean`` and ``outcome=quarantined`` are filled by one job,
+    so the checks run once.  The table is replaced on every run, so a rerun never
+    duplicates rows.
     """
-    kept, quarantined = validate_payments(ds)
-    kept.write.mode("overwrite").parquet(f"{out_dir}/payments_clean")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/payments_quarantine")
-    return ds.spark.read.schema(SCHEMAS["payments"]).parquet(f"{out_dir}/payments_clean")
+    path, outcome = f"{out_dir}/payments", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")
+    tag_payments(ds).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    schema = T.StructType([*SCHEMAS["payments"].fields, T.StructField("outcome", T.StringType())])
+    return ds.spark.read.schema(schema).parquet(path).where("outcome = 'clean'").drop("outcome")
+
+
+ROWS_PER_FILE = 2_000_000
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr, sort_by: list[Column],
@@ -65,8 +72,10 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, partition_expr
     value over several tasks and keeps neighbouring keys in the same files, so
     Parquet min/max statistics let filters on the sort keys skip row groups,
     while the directory layout lets filters on the partition key skip files.
+    There is one task for every ``ROWS_PER_FILE`` rows, so files keep their size as
+    the table grows.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or math.ceil(df.count() / ROWS_PER_FILE) or 1
     keyed = df.withColumn(partition_col, partition_expr)
     order = [F.col(partition_col), *sort_by]
     (keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from encore.operators import listening
-from encore.session import lasting_dir, stable
+from encore.operators import audience, listening
+from encore.session import lasting_dir, stable, work_dir
 from encore.sources.tables import Dataset
 
 HISTORY_COLUMNS = "customer_id long, activity_date date, version int, minutes short, valid_from timestamp_ntz"
@@ -47,6 +47,17 @@ def listening_revisions(spark: SparkSession, data_dir: str, history_path: str |
     return listening.version_periods(_history(spark, path))
 
 
+def approx_monthly_audience(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
+    """Estimated listeners per market and month, and those who came back from the month before.
+
+    The daily sketches behind it are written to ``sketch_path`` (by default in a new
+    folder of the shared one), where ``encore.operators.audience.merged`` answers for any other range of days.
+    """
+    path = sketch_path or work_dir(spark, "listener_sketches")
+    audience.daily_sketches(Dataset(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return audience.monthly_audience(spark.read.parquet(path))
+
+
 LISTENING_BY_PLAN_SQL = """
 WITH r AS (SELECT a.*, (SELECT s.plan_id FROM subscriptions s
                         WHERE s.customer_id = a.customer_id AND s.start_date <= a.activity_date

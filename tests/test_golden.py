@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from encore.model import Segment
-from encore.operators import audit, billing, churn, cohorts, ml, risk
+from encore.operators import audit, billing, churn, cohorts, ml, profile, risk
 from encore.sources.tables import SCHEMAS, Dataset
 from tests.golden import AS_OF, golden
 
@@ -180,3 +180,35 @@ def test_empty_tables_keep_schema(spark):
     out = churn.customer_churn(ds)
     assert out.count() == 0
     assert out.columns == ["month", "active_customers", "lost_customers", "churn_pct"]
+
+
+def test_mrr_movements(spark):
+    """From March to April one customer moves from 8.90 to 16.90 and one with 12,900.00 is lost."""
+    out = churn.mrr_movements(golden(spark))
+    columns = ["opening_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "closing_mrr"]
+    assert {r.month: [float(r[c]) for c in columns] for r in out.collect()} == {
+        "2025-12": [16.90, 89.99, 0, 0, 0, 106.89], "2026-01": [106.89, 0, 0, 0, 0, 106.89],
+        "2026-04": [13015.79, 0, 8.0, 0, 12900.0, 123.79], "2026-05": [123.79, 0, 0, 0, 0, 123.79]}
+
+
+def test_customer_360(spark):
+    found = {r.customer_id: tuple(r)[2:] for r in profile.customer_360(golden(spark), AS_OF).collect()}
+    assert len(found) == 7
+    assert found[1] == (D("2025-11-01"), 1, "Premium Individual", Decimal("33.80"), 10.0, 1)
+    assert found[2] == (D("2026-01-01"), 2, "Premium Individual", Decimal("34.70"), 29.0, 0)
+    assert found[4] == (D("2026-01-01"), 1, None, Decimal("12900.00"), None, 0)
+    assert found[7] == (None, 0, None, Decimal("0.00"), None, 0)
+
+
+def test_integrity_audit_report(spark):
+    """The data set has one uncovered day; three payments damaged for the test add their findings."""
+    ds = golden(spark)
+    odd = [(90, 77, 1, "PEN", Decimal("5.00"), D("2026-01-01"), "succeeded"), (91, 1, 1, "PEN", Decimal("-5.00"), D("2026-01-01"), "lost"),
+           (1, 1, 1, "PEN", Decimal("16.90"), D("2025-11-01"), "succeeded")]
+    ds = ds.with_table("payments", ds.payments.unionByName(spark.createDataFrame(odd, SCHEMAS["payments"])))
+    found = {(r.audit, r.check_name): r.findings for r in audit.integrity_audit_report(ds, AS_OF).collect() if r.findings}
+    assert found.pop(("table_counts", "payments")) == 14 and found.pop(("table_counts", "customers")) == 7
+    assert {k: v for k, v in found.items() if k[0] != "table_counts"} == {
+        ("uncovered_activity", "rows"): 1, ("orphan_rows", "payments.subscription_id"): 1,
+        ("constraint_violations", "payments.amount"): 1, ("constraint_violations", "payments.status"): 1,
+        ("duplicate_keys", "payments(payment_id)"): 1}

@@ -3,7 +3,9 @@
 import datetime as dt
 import random
 
-from encore.operators import listening
+from pyspark.sql import functions as F
+
+from encore.operators import audience, listening
 from encore.plans import listening as jobs
 from encore.sources.tables import SCHEMAS, Dataset
 
@@ -63,3 +65,23 @@ def test_revisions_are_kept_from_run_to_run(spark, tmp_path, monkeypatch):
     assert run(later, now) == grown
     assert run(first + later, now) == grown
     assert run([], now) == grown
+
+
+def test_audience_estimates_stay_within_their_bound(spark, sf001, tmp_path):
+    ds, month = Dataset(spark, sf001), F.trunc("activity_date", "month").alias("month")
+    exact = {}
+    for r in (ds.activity.where("minutes > 0").join(ds.customers, "customer_id").select("market_id", month, "customer_id")
+              .distinct().collect()):
+        exact.setdefault((r.market_id, r.month), set()).add(r.customer_id)
+    found = jobs.approx_monthly_audience(spark, sf001, str(tmp_path / "sketches")).collect()
+    assert {(r.market_id, r.month) for r in found} == set(exact)
+    for r in found:
+        now = exact[r.market_id, r.month]
+        before = exact.get((r.market_id, (r.month - dt.timedelta(days=1)).replace(day=1)), set())
+        assert abs(r.listeners - len(now)) <= 0.05 * len(now)
+        assert abs(r.returning - len(now & before)) <= 0.05 * len(now)
+    week = audience.merged(spark.read.parquet(str(tmp_path / "sketches")).where(
+        "activity_date BETWEEN '2026-03-28' AND '2026-04-03'"), F.lit(1))
+    people = ds.activity.where("minutes > 0 AND activity_date BETWEEN '2026-03-28' AND '2026-04-03'").join(ds.customers, "customer_id")
+    count = people.select("customer_id").distinct().count()
+    assert abs(week.select(F.theta_sketch_estimate("listeners")).first()[0] - count) <= 0.05 * count
