@@ -4,10 +4,14 @@ Counts of words and word pairs over the whole training text are quantised on a
 logarithmic scale.  One Bloom filter holds them: an entry with level L is
 inserted once for each level from 1 to L, so its count is read back by probing
 level after level until a probe fails.  Probabilities are smoothed from these
-counts.  The filter's size follows the number of entries.  Up to
-``MAX_BROADCAST_BITS`` it is broadcast to the workers.  A larger one stays divided
-into segments: the keys of each block of texts are sent to their segments, and the
-levels found there come back to the block.  Both ways give the same scores.
+counts.
+
+The filter is built in segments, each from the counts of its own keys, and its
+size follows the number of entries.  Up to ``MAX_BROADCAST_BYTES`` it is broadcast to
+the workers.  A larger one stays divided: each block of texts sends its distinct keys
+to their segments, and the levels found there come back to the block.  Both ways
+give the same scores.  Within a segment 32 bits tell keys apart, which mixes up far
+fewer of them than the filter itself does.
 
 The pair model mixes pair and word probabilities.  No single mixing weight suits
 both copied and new text, so every stretch of ``STRETCH`` tokens averages over
@@ -28,20 +32,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from encore.llm.text import LOWER, blocks, hashes, mix, words
+from encore.llm.text import LOWER, blocks, hashes, mix, utf8, words
 from encore.session import stable, work_dir
 
-MAX_BROADCAST_BITS = 1 << 29  # 64 MB
-MAX_SEGMENT_BITS = 1 << 24
+MAX_BROADCAST_BYTES = 1 << 26
 MAX_FREQUENT = 1 << 20  # words broadcast with exact counts
 BITS_PER_ENTRY = 10
 STRETCH = 64
 PAIR_WEIGHTS = (0.0, 0.1, 0.4, 0.9)
 
 _SEGMENTS = 1024  # least number of parts of the filter, built one by one
+_SEGMENT_TOKENS = 1 << 22  # training tokens for each segment
+_BLOCK_BYTES = 1 << 22  # text whose repeated keys are put together before a shuffle
 _FILTER, _KEYS, _TEXTS = 0, 1, 2  # what a row holds on its way to a segment
 _PROBES = 4
 _WORD_STEPS, _PAIR_STEPS = 4, 1  # levels per doubling of a count
+_LOW = np.uint64(0xFFFFFFFF)
 _END = mix(np.array([1], np.uint64))[0]  # the token after each text, also the context of its first word
 
 
@@ -61,116 +67,123 @@ def _pairs(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xC2B2AE3D27D4EB4F) + keys)
 
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``key, word, n``: every distinct word, and word pairs that occur at least twice.
-
-    ``texts`` has one string column ``text``.
-    """
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``key, n``: every distinct word of the string column ``text``, and the end of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in blocks(batches, "text", 1 << 23):
-            keys, first = _tokens(data, offsets)
-            for word, found in ((True, keys), (False, _pairs(keys, first))):
-                key, n = np.unique(found, return_counts=True)
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(np.full(len(key), word)), pa.array(n)],
-                                      ["key", "word", "n"])
+        for _, data, offsets in blocks(batches, "text", _BLOCK_BYTES):
+            key, n = np.unique(_tokens(data, offsets)[0], return_counts=True)
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return (texts.mapInArrow(count, "key bigint, word boolean, n bigint")
-            .groupBy("key", "word").agg(F.sum("n").alias("n")).where("word OR n > 1"))
+    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _level(n: Column, steps: int) -> Column:
-    return (F.floor(steps * F.log2(n) + 1e-9) + 1).cast("smallint")
+def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each key, by its highest bits; ``segments`` is a power of two."""
+    return (keys >> np.uint64(1) >> np.uint64(64 - segments.bit_length())).astype(np.int64)
 
 
-def _estimates(least: int, steps: int, levels: int = 300) -> np.ndarray:
-    """The count that each level stands for; level 0 is an absent entry."""
-    low = np.ceil(2 ** (np.arange(levels) / steps) - 1e-9)
-    return np.concatenate([[0.0], least * (low + np.maximum(np.append(low[1:], low[-1]) - 1, low)) / 2])
+def _by_segment(keys: np.ndarray, segments: int, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The segments of ordered keys, then for each segment the low halves of its keys, and their values, as bytes."""
+    used, begins = np.unique(_segment(keys, segments), return_index=True)
+    return used, *([part.tobytes() for part in np.split(v, begins[1:])] for v in (keys.astype(np.uint32), *values))
 
 
-def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    """The segment of each key, by its highest bits; ``segments`` is a power of two."""
-    return (keys >> np.uint64(1) >> np.uint64(64 - segments.bit_length())).astype(np.int64)
+def counted(keys: np.ndarray, n: np.ndarray, word: bool, segments: int) -> pa.RecordBatch:
+    """Counts of ordered keys as one row for each segment."""
+    used, short, counts = _by_segment(keys, segments, n.astype(np.int32))
+    return pa.record_batch([pa.array(used, pa.int32()), pa.array(np.full(len(used), word)), pa.array(short, pa.binary()),
+                            pa.array(counts, pa.binary())], ["segment", "word", "keys", "n"])
+
+
+def ngram_counts(texts: DataFrame, segments: int) -> DataFrame:
+    """Counts of all words and word pairs in each block of texts, dealt by segment; see :func:`counted`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in blocks(batches, "text", _BLOCK_BYTES):
+            keys, first = _tokens(data, offsets)
+            yield counted(*np.unique(keys, return_counts=True), True, segments)
+            yield counted(*np.unique(_pairs(keys, first), return_counts=True), False, segments)
+
+    return texts.mapInArrow(count, "segment int, word boolean, keys binary, n binary")
+
+
+def _estimates(steps: int, levels: int = 300) -> np.ndarray:
+    """The count that each level stands for; level 0 is an absent entry."""
+    low = np.ceil(2 ** (np.arange(levels) / steps) - 1e-9)
+    return np.concatenate([[0.0], (low + np.maximum(np.append(low[1:], low[-1]) - 1, low)) / 2])
 
 
 class CountFilter:
-    """Quantised counts behind Bloom-filter probes.  A count may rarely read too high, never too low."""
+    """Quantised counts behind Bloom-filter probes.  A count may rarely read too high, never too low.
+
+    ``parts`` holds the bits of each segment that has entries.
+    """
 
-    words, pairs = _estimates(1, _WORD_STEPS), _estimates(2, _PAIR_STEPS)
+    words, pairs = _estimates(_WORD_STEPS), _estimates(_PAIR_STEPS)
 
-    def __init__(self, bits: np.ndarray, segments: int = 1):
-        self.bits, self.size, self.segments = bits, len(bits) * 8 // segments, segments
+    def __init__(self, parts: dict[int, bytes], segments: int = 1):
+        bits = [np.frombuffer(parts.get(i, b"\0"), np.uint8) for i in range(segments)]
+        self.sizes = np.array([8 * len(b) for b in bits], np.uint64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bits, self.segments = np.concatenate(bits), segments
 
     @staticmethod
-    def codes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and step of the places where an entry with this level sets its bits."""
-        code = mix(keys + np.uint64(0x9FB21C651E98DF25 * level % 2**64))
-        return code, (code >> np.uint64(32)) | np.uint64(1)
+    def places(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+        """The places, one after another, at which entries with this level have their bits."""
+        code = mix((keys & _LOW) + np.uint64(0x9FB21C651E98DF25 * level % 2**64))
+        step = code >> np.uint64(32) | np.uint64(1)
+        for i in range(_PROBES):
+            yield ((code + np.uint64(i) * step) & _LOW) * size >> np.uint64(32)
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Probe level after level; an entry drops out at its first missing bit."""
-        levels, at, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
-        while len(at):
-            code, step = self.codes(keys[at], level + 1)
-            segment = _segment(keys[at], self.segments) * self.size
-            for _ in range(_PROBES):
-                place = (code & np.uint64(self.size - 1)).astype(np.int64) + segment
-                here = (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
-                at, segment, code, step = at[here], segment[here], code[here] + step[here], step[here]
+        levels, at, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        segment = _segment(keys, self.segments)
+        while len(at) and level < len(self.words) - 1 and level < 255:
+            size, start, there = self.sizes[segment[at]], self.starts[segment[at]], np.ones(len(at), bool)
+            for place in self.places(keys[at], level + 1, size):
+                place += start
+                there &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             level += 1
+            at = at[there]
             levels[at] = level
-            if level == len(self.words) - 1:
-                break
         return levels
 
 
-def filter_segments(counts: DataFrame) -> tuple[DataFrame, int, int]:
-    """All words and pairs as ``segment, bits``, with the number of segments and the bits of each."""
-    power = F.floor(F.log2("n") + 1e-9).cast("int")
-    sizes = counts.groupBy("word", power.alias("power")).agg(F.count(F.lit(1)).alias("rows")).collect()
-    entries = sum(r.rows * (1 + _WORD_STEPS * r.power if r.word else 1 + _PAIR_STEPS * (r.power - 1)) for r in sizes)
-    bits = 1 << (max(entries * BITS_PER_ENTRY, _SEGMENTS * 64) - 1).bit_length()
-    segments = max(_SEGMENTS, bits // MAX_SEGMENT_BITS)
-    size = bits // segments
-
+def filter_segments(counts: DataFrame) -> DataFrame:
+    """``segment, bits`` of the filter that holds all given counts, see :func:`ngram_counts`."""
     def segment_bits(rows: pa.Table) -> pa.Table:
-        keys, levels = rows.column("key").to_numpy().view(np.uint64), rows.column("level").to_numpy()
-        marks = np.zeros(size, dtype=bool)
+        found, levels = [], []
+        word = rows.column("word").to_numpy()
+        for chosen, steps in ((word, _WORD_STEPS), (~word, _PAIR_STEPS)):
+            part = rows.filter(pa.array(chosen))
+            keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("n", np.int32)))
+            keys, which = np.unique(keys, return_inverse=True)
+            found.append(keys.astype(np.uint64))
+            levels.append((steps * np.log2(np.bincount(which, n, len(keys))) + 1e-9).astype(np.int64) + 1)
+        keys, levels = np.concatenate(found), np.concatenate(levels)
+        marks = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 64) * 64, dtype=bool)
         for level in range(1, int(levels.max()) + 1):
-            code, step = CountFilter.codes(keys[levels >= level], level)
-            for i in range(_PROBES):
-                marks[(code + np.uint64(i) * step) & np.uint64(size - 1)] = True
+            for place in CountFilter.places(keys[levels >= level], level, np.uint64(len(marks))):
+                marks[place] = True
         return pa.table({"segment": rows.column("segment")[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    level = F.when(F.col("word"), _level(F.col("n"), _WORD_STEPS)).otherwise(_level(F.col("n") / 2, _PAIR_STEPS))
-    built = (counts.select(F.shiftrightunsigned("key", 65 - segments.bit_length()).cast("int").alias("segment"),
-                           "key", level.alias("level"))
-             .groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary"))
-    return built, segments, size
+    return counts.groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary")
 
 
-def _gathered(built: DataFrame, segments: int, size: int) -> CountFilter:
+def gathered(built: DataFrame, segments: int) -> CountFilter:
     """All segments as one filter."""
     found = built.toArrow()
-    bits = np.zeros(segments * size // 8, dtype=np.uint8)
-    for segment, part in zip(found.column("segment").to_pylist(), found.column("bits")):
-        bits[segment * size // 8:(segment + 1) * size // 8] = np.frombuffer(part.as_buffer(), np.uint8)
-    return CountFilter(bits, segments)
-
-
-def build_filter(counts: DataFrame) -> CountFilter:
-    """Put all words and pairs into one filter."""
-    return _gathered(*filter_segments(counts))
+    return CountFilter(dict(zip(found.column("segment").to_pylist(), found.column("bits").to_pylist())), segments)
 
 
 def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys and exact counts of the most frequent words, at most ``MAX_FREQUENT``, ordered by key."""
     power = F.floor(F.log2("n") + 1e-9).cast("int")
-    rows = counts.where("word").groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    rows = counts.groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("rows")).collect()
     least = 0
     while sum(r.rows for r in rows if r.power >= least) > MAX_FREQUENT:
         least += 1
-    found = counts.where(F.col("word") & (F.col("n") >= 2 ** least)).select("key", "n").toArrow()
+    found = counts.where(F.col("n") >= 2 ** least).select("key", "n").toArrow()
     keys = found.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return keys[order], found.column("n").to_numpy()[order]
@@ -193,68 +206,66 @@ def _model_score(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total:
     return np.bincount(owner, mixed, minlength=len(sizes)) / np.log(10)
 
 
+def _entries(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of the tokens and their pairs, in order, and where each token and then each pair is among them."""
+    return np.unique(np.concatenate([keys, _pairs(keys, first)]), return_inverse=True)
+
+
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace keys by their levels; each segment's bits come before its keys."""
     segment, model = None, None
     for batch in batches:
         found = []
-        for at, kind, data in zip(*(batch.column(c).to_pylist() for c in ("segment", "kind")), batch.column("data")):
+        for at, kind, data in zip(*(batch.column(c).to_pylist() for c in ("segment", "kind", "data"))):
             if kind == _FILTER:
-                segment, model = at, CountFilter(np.frombuffer(data.as_py(), np.uint8))
+                segment, model = at, CountFilter({0: data})
             elif kind == _KEYS:
-                keys = np.frombuffer(data.as_buffer(), np.uint64)
-                levels = model.level(keys) if at == segment else np.zeros(len(keys))  # a segment without entries has no bits
-                found.append(levels.astype(np.uint8).tobytes())
+                keys = np.frombuffer(data, np.uint32).astype(np.uint64)
+                levels = model.level(keys) if at == segment else np.zeros(len(keys), np.uint8)  # no entries, no bits
+                found.append(levels.tobytes())
             else:
-                found.append(data.as_py())
+                found.append(data)
         kept = batch.filter(pa.array(batch.column("kind").to_numpy() != _FILTER))
         yield kept.set_column(kept.schema.get_field_index("data"), "data", pa.array(found, pa.binary()))
 
 
-def _score_by_segments(source: DataFrame, describe, built: DataFrame, segments: int, total: float, schema: str) -> DataFrame:
-    """Score texts where the filter is too large for one worker."""
-    columns = ["segment", "block", "kind", "data"]
+def _score_by_segments(texts: DataFrame, scored, built: DataFrame, segments: int, schema: str) -> DataFrame:
+    """Score texts where the filter is too large for one worker.
 
+    The texts themselves travel compressed; their keys are made again where the levels come in.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for rows, data, offsets in blocks(batches, "text", 1 << 21):
-            texts, keys, first, *_ = describe(rows, data, offsets)
-            distinct, which = np.unique(np.concatenate([keys, _pairs(keys, first)]), return_inverse=True)
-            for name, part in (("words", which[:len(keys)]), ("pairs", which[len(keys):])):
-                texts = texts.append_column(name, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(part, pa.int32())))
+        for rows, data, offsets in blocks(batches, "text", _BLOCK_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, texts.schema) as stream:
-                stream.write_batch(texts)
-            used, begins = np.unique(_segment(distinct, segments), return_index=True)  # keys are in order of segments
-            parts = [p.tobytes() for p in np.split(distinct, begins[1:])]
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            used, short = _by_segment(_entries(*_tokens(data, offsets))[0], segments)
             yield pa.record_batch([pa.array([*used, block % segments], pa.int32()), pa.array([block] * (len(used) + 1)),
                                    pa.array([_KEYS] * len(used) + [_TEXTS], pa.int32()),
-                                   pa.array([*parts, sink.getvalue().to_pybytes()], pa.binary())], columns)
+                                   pa.array([*short, sink.getvalue().to_pybytes()], pa.binary())],
+                                  ["segment", "block", "kind", "data"])
             block += 1
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def scored() -> pa.RecordBatch:
-            level = np.frombuffer(b"".join(levels), np.uint8)
-            first = np.concatenate([[0], np.cumsum(texts.column("n_tokens").to_numpy())])
-            words, pairs = (level[texts.column(c).flatten().to_numpy()] for c in ("words", "pairs"))
-            out = texts.drop_columns(["words", "pairs"])
-            return out.append_column("score", pa.array(_model_score(words, pairs, first, total)))
-
-        texts, levels = None, []
+        def block() -> pa.RecordBatch:
+            return scored(rows, *utf8(rows.column("text")), lambda _: np.frombuffer(b"".join(levels), np.uint8))
+
+        rows, levels = None, []
         for batch in batches:
             for kind, data in zip(batch.column("kind").to_pylist(), batch.column("data")):
                 if kind == _TEXTS:  # comes first of its block
-                    if texts is not None:
-                        yield scored()
-                    texts, levels = pa.ipc.open_stream(data.as_py()).read_next_batch(), []
+                    if rows is not None:
+                        yield block()
+                    rows, levels = pa.ipc.open_stream(data.as_buffer()).read_next_batch(), []
                 else:
                     levels.append(data.as_py())
-        if texts is not None:
-            yield scored()
+        if rows is not None:
+            yield block()
 
     row = "segment int, block bigint, kind int, data binary"
     bits = built.select("segment", F.lit(-1).cast("bigint").alias("block"), F.lit(_FILTER).alias("kind"), F.col("bits").alias("data"))
-    return (source.mapInArrow(send, row).unionByName(bits)
+    return (texts.mapInArrow(send, row).unionByName(bits)
             .repartition("segment").sortWithinPartitions("segment", "kind").mapInArrow(_probe, row)
             .repartition("block").sortWithinPartitions("block", F.desc("kind"), "segment").mapInArrow(finish, schema))
 
@@ -272,51 +283,52 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                          F.coalesce(train, F.lit(False)).alias("train"))
-    path = work_dir(spark, "ngram_counts")  # as Parquet, a fraction of a checkpoint's size
-    ngram_counts(source.where("train").select("text")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    sums = counts.where("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+    path, train = work_dir(spark, "language_model"), source.where("train").select("text")
+    word_counts(train).write.parquet(f"{path}/words")  # as Parquet, a fraction of a checkpoint's size
+    counts = spark.read.parquet(f"{path}/words")
+    sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     trained = sums["n"] or 0
     total = trained + 0.1 * (sums["v"] + 1)
-    built, segments, size = filter_segments(counts)
-    whole = segments * size <= MAX_BROADCAST_BITS
-    shared = spark.sparkContext.broadcast((_gathered(built, segments, size) if whole else None, *_frequent_words(counts)))
-
-    def describe(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray, ...]:
-        """All but the score of each text, and the tokens' keys, which are ``distinct[which]``."""
+    segments = max(_SEGMENTS, 1 << (trained // _SEGMENT_TOKENS).bit_length())
+    filter_segments(ngram_counts(train, segments)).write.parquet(f"{path}/filter")
+    built = spark.read.parquet(f"{path}/filter")
+    whole = (built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    shared = spark.sparkContext.broadcast((gathered(built, segments) if whole else None, *_frequent_words(counts)))
+
+    def scored(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, level) -> pa.RecordBatch:
+        """Describe and score each text; ``level`` gives the filter's levels of ordered distinct keys."""
         _, frequent, frequent_counts = shared.value
         keys, first = _tokens(data, offsets)
-        distinct, which = np.unique(keys, return_inverse=True)
+        distinct, which = _entries(keys, first)
+        levels = level(distinct)[which]
         at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
         known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
         logs = np.zeros(len(distinct))
         logs[known] = np.log10((frequent_counts[at[known]] + 0.1) / total)
-        known, logs = known[which], logs[which]
+        known, logs = known[which[:len(keys)]], logs[which[:len(keys)]]
         rare = np.concatenate([[0], np.cumsum(~known)])[first]
         return pa.record_batch(
             [rows.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
              pa.array(np.add.reduceat(logs, first[:-1])),
-             pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64)))],
-            ["id", "n_tokens", "known", "base", "rare"]), keys, first, distinct, which
+             pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64))),
+             pa.array(_model_score(levels[:len(keys)], levels[len(keys):], first, total))],
+            ["id", "n_tokens", "known", "base", "rare", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value[0]
-        for rows, data, offsets in blocks(batches, "text"):
-            texts, keys, first, distinct, which = describe(rows, data, offsets)
-            levels = model.level(distinct)[which], model.level(_pairs(keys, first))
-            yield texts.append_column("score", pa.array(_model_score(*levels, first, total)))
+        for block in blocks(batches, "text"):
+            yield scored(*block, shared.value[0].level)
 
     kind = source.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_tokens bigint, known bigint, base double, rare array<bigint>, score double"
     texts = source.select("id", "text")
-    scored = stable(texts.mapInArrow(score, schema) if whole else
-                    _score_by_segments(texts, describe, built, segments, total, schema))
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    result = stable(texts.mapInArrow(score, schema) if whole else
+                    _score_by_segments(texts, scored, built, segments, schema))
+    result = result.withColumn("row", F.monotonically_increasing_id())
     n = F.coalesce("n", F.lit(0))
-    rest = (scored.select("row", F.explode("rare").alias("key"))
-            .join(counts.where("word").select("key", "n"), "key", "left").groupBy("row")
+    rest = (result.select("row", F.explode("rare").alias("key"))
+            .join(counts, "key", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"), F.sum(F.log10((n + 0.1) / F.lit(total))).alias("more")))
-    return (scored.drop("rare").join(rest, "row", "left")
+    return (result.drop("rare").join(rest, "row", "left")
             .select(F.col("id").alias(id_col), "n_tokens",
                     (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                     F.lit(trained).cast("bigint").alias("train_tokens"),

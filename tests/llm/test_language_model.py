@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,22 +47,25 @@ def test_base_score_is_exact(spark, monkeypatch, frequent):
 
 def test_counts_are_read_back(spark):
     rng = np.random.default_rng(0)
-    keys = rng.integers(-2**63, 2**63, 40000)
-    rows = [(int(k), i % 2 == 0, int(n)) for i, (k, n) in enumerate(zip(keys, rng.geometric(0.02, 40000) + 1))]
-    model = lm.build_filter(spark.createDataFrame(rows, "key long, word boolean, n long"))
-    words = [r for r in rows if r[1]]
-    read = model.words[model.level(np.array([r[0] for r in words]).view(np.uint64))]
-    true = np.array([r[2] for r in words])
-    assert np.mean(np.abs(read / true - 1) < 0.15) > 0.97
-    absent = model.level(rng.integers(0, 2**63, 40000).astype(np.uint64))
+    keys = np.sort(rng.integers(0, 2**64, 40000, dtype=np.uint64))
+    counts = rng.geometric(0.02, 40000)
+    parts = [lm.counted(keys[i::4], counts[i::4], i % 2 == 0, 64) for i in range(4)]
+    parts.append(lm.counted(keys[0::4], counts[0::4], True, 64))  # counts of several blocks add up
+    model = lm.gathered(lm.filter_segments(spark.createDataFrame(pa.Table.from_batches(parts))), 64)
+    counts[0::4] *= 2
+    read = model.words[model.level(keys[0::2])]
+    assert np.mean(np.abs(read / counts[0::2] - 1) < 0.15) > 0.97
+    read = model.pairs[model.level(keys[1::2])]
+    assert np.all(read[counts[1::2] == 1] >= 1) and np.mean(np.abs(read / counts[1::2] - 1) <= 0.5) > 0.97
+    absent = model.level(rng.integers(0, 2**64, 40000, dtype=np.uint64))
     assert (absent > 0).mean() < 0.03
 
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
     docs = spark.createDataFrame(_texts(), "doc_id long, text string, score double").repartition(3)
-    monkeypatch.setattr(lm, "MAX_SEGMENT_BITS", 1 << 6)
+    monkeypatch.setattr(lm, "_BLOCK_BYTES", 1 << 12)
     want = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") < 70).collect()}
-    monkeypatch.setattr(lm, "MAX_BROADCAST_BITS", 1 << 10)
+    monkeypatch.setattr(lm, "MAX_BROADCAST_BYTES", 1 << 7)
     got = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") < 70).collect()}
     assert got.keys() == want.keys()
     for i, row in want.items():
