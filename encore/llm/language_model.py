@@ -212,21 +212,28 @@ def _entries(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace keys by their levels; each segment's bits come before its keys."""
+    """Replace keys by their levels; each segment's bits come before its keys.
+
+    All keys that a batch holds for one segment are probed at once.
+    """
     segment, model = None, None
     for batch in batches:
-        found = []
-        for at, kind, data in zip(*(batch.column(c).to_pylist() for c in ("segment", "kind", "data"))):
-            if kind == _FILTER:
-                segment, model = at, CountFilter({0: data})
-            elif kind == _KEYS:
-                keys = np.frombuffer(data, np.uint32).astype(np.uint64)
-                levels = model.level(keys) if at == segment else np.zeros(len(keys), np.uint8)  # no entries, no bits
-                found.append(levels.tobytes())
-            else:
-                found.append(data)
-        kept = batch.filter(pa.array(batch.column("kind").to_numpy() != _FILTER))
-        yield kept.set_column(kept.schema.get_field_index("data"), "data", pa.array(found, pa.binary()))
+        kinds, segments = batch.column("kind").to_numpy(), batch.column("segment").to_numpy()
+        found = batch.column("data").to_pylist()
+        for at in np.unique(segments):
+            rows = np.flatnonzero(segments == at)
+            for i in rows[kinds[rows] == _FILTER]:
+                segment, model = at, CountFilter({0: found[i]})
+            rows = rows[kinds[rows] == _KEYS]
+            keys = np.frombuffer(b"".join(found[i] for i in rows), np.uint32).astype(np.uint64)
+            levels = (model.level(keys) if at == segment else np.zeros(len(keys), np.uint8)).tobytes()  # no entries, no bits
+            begin = 0
+            for i in rows:
+                end = begin + len(found[i]) // 4
+                found[i], begin = levels[begin:end], end
+        kept = np.flatnonzero(kinds != _FILTER)
+        yield batch.take(pa.array(kept)).set_column(
+            batch.schema.get_field_index("data"), "data", pa.array([found[i] for i in kept], pa.binary()))
 
 
 def _score_by_segments(texts: DataFrame, scored, built: DataFrame, segments: int, schema: str) -> DataFrame:
