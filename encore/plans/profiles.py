@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import DEFAULT_AS_OF
-from encore.operators import approx, profile, spells, survival
+from encore.operators import approx, paths, profile, spells, survival
 from encore.sources.tables import Dataset
 
 
@@ -24,6 +24,13 @@ def tenure_survival_by_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return survival.survival_curve(survival.plan_spells(Dataset(spark, data_dir), as_of), "plan_id")
 
 
+def paths_before_leaving(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 90,
+                         min_share: float = 0.02, max_length: int = 4) -> DataFrame:
+    """Orders of billing events that customers who left often had in their last ``days`` days."""
+    return paths.frequent_paths(paths.histories_before_leaving(Dataset(spark, data_dir), as_of, days),
+                                min_share, max_length)
+
+
 def customer_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One profile row per customer."""
     return profile.customer_360(Dataset(spark, data_dir), as_of)
