@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from encore import DEFAULT_AS_OF
 from encore.model import Segment
 from encore.operators import cohorts as co
+from encore.operators import upkeep
 from encore.plans.churn import _COHORTS
-from encore.sources.tables import Dataset
+from encore.session import lasting_dir
+from encore.sources.tables import Dataset, read_or_empty
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, market_id=None, plan_id=None,
@@ -49,6 +51,24 @@ def monthly_active_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     return co.monthly_active(Dataset(spark, data_dir), as_of)
 
 
+def retention_upkeep(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, history_path: str | None = None) -> DataFrame:
+    """Retention counts that follow delivered listening, without counting everything again.
+
+    The first run counts the stored tables.  Every run then brings in the deliveries
+    that it has not seen: a later figure replaces a day's earlier one, so a
+    customer may enter a month or leave it.  The state lies in ``history_path``, by default in a
+    folder kept for ``data_dir``; each step adds its rows to it in one write.
+    Cohorts are fixed when a month is counted; start a new state after
+    correcting first subscriptions.
+    """
+    ds, path = Dataset(spark, data_dir), history_path or lasting_dir(spark, "retention_state", data_dir)
+    for step in (upkeep.first_state, upkeep.delivered_state):
+        state = read_or_empty(spark, path, upkeep.STATE_COLUMNS)
+        if step is upkeep.delivered_state or state.isEmpty():
+            step(ds, state).write.mode("append").partitionBy("kind").parquet(path)
+    return upkeep.retention_counts(read_or_empty(spark, path, upkeep.STATE_COLUMNS), as_of)
+
+
 CUSTOMER_COHORTS_SQL = f"""
 WITH {_COHORTS}
 SELECT customer_id, cohort, first_subscription_id, plan_id, market_id FROM cohorts
@@ -127,3 +147,19 @@ SELECT month, count(*) AS active_customers,
        (SELECT count(*) FROM lis WHERE lis.month = allm.month) AS listeners
 FROM allm GROUP BY month
 """
+
+RETENTION_UPKEEP_SQL = f"""
+WITH {_COHORTS},
+latest AS (SELECT customer_id, activity_date, minutes FROM activity_feed
+           WHERE minutes >= 0 AND customer_id IN (SELECT customer_id FROM customers)
+           QUALIFY row_number() OVER (PARTITION BY customer_id, activity_date ORDER BY received_at DESC, minutes DESC) = 1),
+days AS (SELECT * FROM latest UNION ALL
+         SELECT customer_id, activity_date, minutes FROM activity a
+         WHERE NOT EXISTS (FROM latest l WHERE l.customer_id = a.customer_id AND l.activity_date = a.activity_date)),
+act AS (SELECT customer_id, activity_date AS d FROM days WHERE minutes > 0 UNION ALL
+        SELECT s.customer_id, p.payment_date FROM payments p JOIN subscriptions s ON s.subscription_id = p.subscription_id
+        WHERE lower(trim(p.status)) = 'succeeded')
+SELECT cohort, CAST(greatest(0, (year(d) - year(cohort)) * 12 + month(d) - month(cohort)) AS INTEGER) AS month_offset,
+       count(DISTINCT customer_id) AS active_customers
+FROM cohorts JOIN act USING (customer_id) WHERE cohort < DATE '2026-06-01' AND d < DATE '2026-06-01' GROUP BY 1, 2
+"""

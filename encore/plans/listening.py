@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from encore.operators import audience, listening
 from encore.session import lasting_dir, stable, work_dir
-from encore.sources.tables import Dataset
+from encore.sources.tables import Dataset, read_or_empty
 
 HISTORY_COLUMNS = "customer_id long, activity_date date, version int, minutes short, valid_from timestamp_ntz"
 
@@ -23,15 +22,6 @@ def unusual_listening_days(spark: SparkSession, data_dir: str, weeks: int = 12,
                                   weeks, factor)
 
 
-def _history(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(HISTORY_COLUMNS).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], HISTORY_COLUMNS)
-
-
 def listening_revisions(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """Add the delivered figures to the history of versions, and return it with the time each was valid.
 
@@ -41,10 +31,10 @@ def listening_revisions(spark: SparkSession, data_dir: str, history_path: str |
     ``data_dir``.  Deliveries are expected in the order in which they were received.
     """
     ds, path = Dataset(spark, data_dir), history_path or lasting_dir(spark, "listening_history", data_dir)
-    added = stable(listening.new_versions(ds.activity_feed, ds.activity, ds.customers, _history(spark, path)))
+    added = stable(listening.new_versions(ds.activity_feed, ds.activity, ds.customers, read_or_empty(spark, path, HISTORY_COLUMNS)))
     if not added.isEmpty():
         added.write.mode("append").parquet(path)
-    return listening.version_periods(_history(spark, path))
+    return listening.version_periods(read_or_empty(spark, path, HISTORY_COLUMNS))
 
 
 def approx_monthly_audience(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:

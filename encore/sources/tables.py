@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 _S, _L, _D = T.ShortType(), T.LongType(), T.DateType()
 _STR, _B, _TS = T.StringType(), T.BooleanType(), T.TimestampNTZType()
@@ -74,6 +75,16 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Read a table that a job keeps for itself; before its first write it is empty."""
+    try:
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a delivery to the table's types and add omitted columns.
 
