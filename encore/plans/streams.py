@@ -163,6 +163,24 @@ def stream_failed_payment_alerts(spark: SparkSession, data_dir: str, target: str
     return log.read(spark).select("customer_id", "alert_date", "failures")
 
 
+def stream_recovered_payments(spark: SparkSession, data_dir: str, target: str | None = None, days: int = 7,
+                              late: str = "1 day") -> DataFrame:
+    """Failed payments and the first success of the same subscription within ``days``, null if none came.
+
+    Failures whose days are not over yet are left out, unless they have already been
+    recovered; a later run with the same ``target`` adds them.  Rows more than ``late`` behind the
+    newest may be dropped.
+    """
+    target = target or work_dir(spark, "recovered_payments")
+    log = BatchLog(f"{target}/recoveries", _schema("payment_id bigint, subscription_id bigint, failed_on date, recovered_on date"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+
+    run_available(sp.recoveries(stream_table(spark, data_dir, "payments"), days, late), handle, f"{target}/_checkpoint")
+    return log.read(spark).groupBy("payment_id", "subscription_id", "failed_on").agg(F.min("recovered_on").alias("recovered_on"))
+
+
 STREAM_SESSION_STARTS_HOURLY_SQL = """
 SELECT date_trunc('hour', started_at) AS hour, lower(trim(device)) AS device, count(*) AS sessions,
        count(*) FILTER (WHERE ended_at IS NULL) AS open_sessions, count(DISTINCT customer_id) AS customers
@@ -218,3 +236,14 @@ FROM ({ACTIVITY_FEED_STREAM_LOAD_KEYS_SQL})
 STREAM_SESSION_COUNTS_LATE_DROP_SQL = """
 SELECT date_trunc('hour', started_at) AS hour, count(*) AS sessions FROM sessions GROUP BY 1
 """
+
+# Failures are over when the newest failure and the newest success are both more than 7 days and the lateness past them.
+STREAM_RECOVERED_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, subscription_id, payment_date AS d, lower(trim(status)) AS status FROM payments),
+f AS (SELECT payment_id, subscription_id, d AS failed_on,
+             (SELECT min(s.d) FROM p s WHERE s.status = 'succeeded' AND s.subscription_id = p.subscription_id
+                AND s.d BETWEEN p.d AND p.d + 7) AS recovered_on
+      FROM p WHERE status = 'failed'),
+now AS (SELECT least(max(d) FILTER (status = 'failed'), max(d) FILTER (status = 'succeeded')) - 1 AS mark FROM p)
+SELECT f.* FROM f, now WHERE recovered_on IS NOT NULL OR failed_on + 7 < mark
+"""

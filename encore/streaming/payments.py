@@ -78,3 +78,22 @@ def failure_alerts(failed: DataFrame) -> DataFrame:
     """
     return failed.select("customer_id", "payment_id", "payment_date").groupBy("customer_id").applyInPandasWithState(
         _alert, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def recoveries(payments: DataFrame, days: int, late: str) -> DataFrame:
+    """Failed payments of a stream, each with every later success of its subscription within ``days``.
+
+    A failure without one comes out with a null ``recovered_on`` once the watermark has passed
+    its last day, so the state of both sides covers ``days`` and the lateness allowed, however
+    long the stream runs.  A success on the day of the failure counts.
+    """
+    def side(status: str, **columns: str) -> DataFrame:
+        at = F.col("payment_date").cast("timestamp").alias(f"{status}_at")
+        return (payments.where(norm_status("status") == status)
+                .select(*[F.col(c).alias(name) for name, c in columns.items()], at).withWatermark(f"{status}_at", late))
+
+    failed = side("failed", payment_id="payment_id", subscription_id="subscription_id", failed_on="payment_date")
+    paid = side("succeeded", paid_subscription="subscription_id", recovered_on="payment_date")
+    in_time = F.expr(f"succeeded_at BETWEEN failed_at AND failed_at + INTERVAL {int(days)} DAYS")
+    return (failed.join(paid, (F.col("subscription_id") == F.col("paid_subscription")) & in_time, "left_outer")
+            .select("payment_id", "subscription_id", "failed_on", "recovered_on"))
