@@ -151,16 +151,20 @@ def stream_payment_daily_totals(spark: SparkSession, data_dir: str, target: str
 def stream_failed_payment_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One alert per customer at their first two failed payments within 30 days."""
     target = target or work_dir(spark, "failure_alerts")
-    log = BatchLog(f"{target}/alerts", sp.ALERT_SCHEMA)
+    alerts = BatchLog(f"{target}/alerts", _schema("customer_id bigint, alert_date date, failures bigint"))
+    failures = BatchLog(f"{target}/failures", _schema("customer_id bigint, payment_id bigint, payment_date date"))
     subs = Dataset(spark, data_dir).subscriptions.select("subscription_id", "customer_id")
     failed = (stream_table(spark, data_dir, "payments").where(norm_status("status") == "failed")
-              .join(subs, "subscription_id"))
+              .join(subs, "subscription_id").select("customer_id", "payment_id", "payment_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        failures.write(batch, batch_id)
+        logged, before = failures.read(spark), F.col("batch_id") < batch_id
+        batch = logged.where(F.col("batch_id") == batch_id).drop("batch_id")
+        alerts.write(sp.failure_alerts(batch, logged.where(before).drop("batch_id"), alerts.read(spark).where(before)), batch_id)
 
-    run_available(sp.failure_alerts(failed), handle, f"{target}/_checkpoint")
-    return log.read(spark).select("customer_id", "alert_date", "failures")
+    run_available(failed, handle, f"{target}/_checkpoint")
+    return alerts.read(spark).select("customer_id", "alert_date", "failures")
 
 
 def stream_recovered_payments(spark: SparkSession, data_dir: str, target: str | None = None, days: int = 7,

@@ -2,16 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from encore.functions.expr import norm_currency, norm_status
 
@@ -36,48 +28,26 @@ def daily_totals_partials(batch: DataFrame) -> DataFrame:
         .alias("succeeded_amount"))
 
 
-ALERT_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("alert_date", T.DateType()),
-                             T.StructField("failures", T.LongType())])
-_ALERT_STATE = T.StructType([T.StructField("alerted", T.BooleanType()), T.StructField("failures", T.StringType())])
 WINDOW_DAYS = 30  # two failures within this many days (inclusive) raise an alert
 
 
-def _alert(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists and state.get[0]:
-        for _ in batches:
-            pass
-        return
-    frames = [pdf[["payment_id", "payment_date"]] for pdf in batches]
-    if state.exists and state.get[1]:
-        known = json.loads(state.get[1])
-        frames.insert(0, pd.DataFrame({"payment_id": [int(k) for k in known],
-                                       "payment_date": [_dt.date.fromordinal(v) for v in known.values()]}))
-    seen = pd.concat(frames, ignore_index=True).drop_duplicates("payment_id")
-    ordinals = pd.to_datetime(seen["payment_date"]).map(pd.Timestamp.toordinal).to_numpy(dtype="int64")
-    days = np.sort(ordinals)
-    unique_days = np.unique(days)
-    within = (np.searchsorted(days, unique_days, side="right")
-              - np.searchsorted(days, unique_days - (WINDOW_DAYS - 1), side="left"))
-    hits = np.flatnonzero(within >= 2)
-    if hits.size:
-        state.update((True, None))
-        first = int(hits[0])
-        yield pd.DataFrame({"customer_id": [key[0]], "alert_date": [_dt.date.fromordinal(int(unique_days[first]))],
-                            "failures": [int(within[first])]})
-        return
-    state.update((False, json.dumps(dict(zip(map(str, seen["payment_id"].astype("int64")), map(int, ordinals))))))
-
-
-def failure_alerts(failed: DataFrame) -> DataFrame:
-    """Alert once per customer at the earliest failure with another within 30 days.
-
-    ``failed`` is a stream of failed payments with ``customer_id``,
-    ``payment_id`` and ``payment_date``.  Per customer the state holds the
-    failures seen so far (each payment id once) until the alert fires, then
-    only the fact that it fired.
+def failure_alerts(failed: DataFrame, earlier: DataFrame, alerted: DataFrame) -> DataFrame:
+    """``customer_id, alert_date, failures`` of the customers whom the failures of one batch bring to an alert.
+
+    ``failed`` and ``earlier`` hold ``customer_id, payment_id, payment_date`` of this batch and of those
+    before it; ``alerted`` customers raise no second alert.  The alert falls on
+    the earliest failure with another one in the ``WINDOW_DAYS`` days up to it.  Such a pair
+    has a failure of this batch in it, so only earlier failures near the batch's dates are read.
     """
-    return failed.select("customer_id", "payment_id", "payment_date").groupBy("customer_id").applyInPandasWithState(
-        _alert, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    low, high = failed.agg(F.min("payment_date"), F.max("payment_date")).first()
+    near = earlier.where(F.col("payment_date").between(F.date_sub(F.lit(low), WINDOW_DAYS - 1), F.date_add(F.lit(high), WINDOW_DAYS - 1)))
+    open_customers = failed.select("customer_id").distinct().join(alerted, "customer_id", "left_anti")
+    days = (failed.unionByName(near).join(open_customers, "customer_id", "left_semi").dropDuplicates(["payment_id"])
+            .groupBy("customer_id", "payment_date").agg(F.count(F.lit(1)).alias("rows")))
+    up_to = Window.partitionBy("customer_id").orderBy(F.unix_date("payment_date")).rangeBetween(1 - WINDOW_DAYS, 0)
+    return (days.withColumn("failures", F.sum("rows").over(up_to)).where("failures >= 2")
+            .groupBy("customer_id").agg(F.min(F.struct("payment_date", "failures")).alias("first"))
+            .select("customer_id", F.col("first.payment_date").alias("alert_date"), "first.failures"))
 
 
 def recoveries(payments: DataFrame, days: int, late: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Recovered payments from a stream that arrives in several deliveries."""
+"""Recovered payments and failure alerts from a stream that arrives in several deliveries."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from encore.plans.streams import STREAM_RECOVERED_PAYMENTS_SQL, stream_recovered_payments
+from encore.plans.streams import STREAM_RECOVERED_PAYMENTS_SQL, stream_failed_payment_alerts, stream_recovered_payments
 from encore.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
@@ -39,3 +39,20 @@ def test_deliveries_by_date_equal_one_pass(spark, sf001, tmp_path):
     whole.mkdir()
     (whole / "payments.parquet").symlink_to(next((tmp_path / "whole").glob("*.parquet")))
     assert assert_same(found, STREAM_RECOVERED_PAYMENTS_SQL, str(whole))
+
+
+def test_alerts_come_once_and_reach_back_to_earlier_deliveries(spark, tmp_path):
+    subs = [(s, customer, 1, D("2026-01-01"), None, "active") for s, customer in ((1, 1), (2, 1), (3, 2), (4, 3))]
+    spark.createDataFrame(subs, SCHEMAS["subscriptions"]).write.parquet(f"{tmp_path}/subscriptions.parquet")
+
+    def deliver(name, *rows):  # made-up failures: id, subscription, date
+        rows = [(i, s, 1, "EUR", None, D(day), "failed") for i, s, day in rows]
+        spark.createDataFrame(rows, SCHEMAS["payments"]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        found = stream_failed_payment_alerts(spark, str(tmp_path), target=str(tmp_path / "out"))
+        return sorted((r.customer_id, str(r.alert_date), r.failures) for r in found.collect())
+
+    assert deliver("payments", (1, 1, "2026-03-01"), (1, 1, "2026-03-01"), (2, 3, "2026-03-01"), (3, 4, "2026-03-05")) == []
+    first = (1, "2026-03-30", 2)  # the 30th day, over another subscription; customer 2's is the 31st
+    assert deliver("payments-2", (4, 2, "2026-03-30"), (5, 3, "2026-03-31"), (3, 4, "2026-03-05"), (6, 99, "2026-03-05")) == [first]
+    assert deliver("payments-3", (7, 1, "2026-03-02"), (8, 4, "2026-02-20"), (9, 4, "2026-02-19")) == [first, (3, "2026-02-20", 2)]
+    assert deliver("payments-4") == [first, (3, "2026-02-20", 2)]
