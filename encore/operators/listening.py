@@ -16,7 +16,8 @@ def plan_in_force(rows: DataFrame, date_col: str, subscriptions: DataFrame) -> D
     highest id).  Instead of a range join, every subscription is expanded into the
     months it covers and cut to them.  Of those covering the same days of a month
     only the latest can matter, so a customer's month keeps a short list, however
-    many subscriptions overlap, and rows meet it in an equi-join.
+    many subscriptions overlap, and rows meet it in an equi-join.  The months are many
+    times the subscriptions whose size Spark knows, so the join must not broadcast them.
     """
     span = rows.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
     low, high = F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")
@@ -28,7 +29,7 @@ def plan_in_force(rows: DataFrame, date_col: str, subscriptions: DataFrame) -> D
                             F.least("_to", F.last_day("_month")).alias("to")).agg(
         F.max(F.struct("start_date", "subscription_id", "plan_id")).alias("sub"))
     plans = latest.groupBy("customer_id", "_month").agg(
-        F.sort_array(F.collect_list(F.struct("sub", "from", "to")), asc=False).alias("_plans"))
+        F.sort_array(F.collect_list(F.struct("sub", "from", "to")), asc=False).alias("_plans")).hint("merge")
     day = F.col(date_col)
     covering = F.filter("_plans", lambda p: (p["from"] <= day) & (p["to"] >= day))
     return (rows.withColumn("_month", month_start(date_col)).join(plans, ["customer_id", "_month"], "left")

@@ -3,7 +3,7 @@
 import pytest
 
 from encore.operators.loads import read_payments_layout, rewrite_payments_layout
-from encore.plans import audit, billing, churn, cohorts, profiles, risk
+from encore.plans import audit, billing, churn, cohorts, listening, profiles, risk
 from encore.sources.tables import Dataset
 
 BATCH_JOBS = [churn.customer_churn_report, churn.mrr_churn_report, churn.cohort_ltv_report,
@@ -24,6 +24,13 @@ def test_no_python_and_no_nested_loops(spark, sf001, job):
         assert bad not in plan, bad
 
 
+@pytest.mark.parametrize("job", [audit.uncovered_activity, listening.listening_by_plan],
+                         ids=lambda j: j.__name__)
+def test_periods_expanded_to_months_are_not_broadcast(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_lookback_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(risk.recent_failed_payments(spark, sf001))
     assert "PushedFilters: [IsNotNull(payment_date), GreaterThanOrEqual(payment_date" in plan
