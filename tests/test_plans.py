@@ -24,7 +24,7 @@ def test_no_python_and_no_nested_loops(spark, sf001, job):
         assert bad not in plan, bad
 
 
-@pytest.mark.parametrize("job", [audit.uncovered_activity, listening.listening_by_plan],
+@pytest.mark.parametrize("job", [audit.uncovered_activity, audit.overlapping_subscriptions, listening.listening_by_plan],
                          ids=lambda j: j.__name__)
 def test_periods_expanded_to_months_are_not_broadcast(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
