@@ -203,3 +203,13 @@ def test_orphan_rows_match_anti_join_on_either_side_of_the_broadcast_bound(spark
     parent = spark.createDataFrame([(10,), (10,), (13,)], "key long")
     got = sorted(tuple(r) for r in audit.orphan_rows(child, parent, "ref", "key").select("row_id", "ref").collect())
     assert got == [(3, 11), (5, 12), (6, 12)]
+
+
+def test_missing_references_of_several_links_come_from_one_aggregation(spark):
+    # Made-up keys: one missing under both links, one null, one parent stored twice.
+    from encore.operators import audit
+    keys = lambda *values: spark.createDataFrame([(v,) for v in values], "key long")
+    found = audit._missing_references(keys(10, 10, 13), "key", {"a": (keys(10, 11, 11, None), "key"),
+                                                                "b": (keys(11, 12, 13), "key")})
+    assert sorted(map(tuple, found.collect())) == [("a", 11), ("b", 11), ("b", 12)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
