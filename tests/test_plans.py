@@ -2,6 +2,7 @@
 
 import pytest
 
+from encore.operators import base
 from encore.operators.loads import read_payments_layout, rewrite_payments_layout
 from encore.plans import audit, billing, churn, cohorts, listening, profiles, risk
 from encore.sources.tables import Dataset
@@ -31,6 +32,15 @@ def test_periods_expanded_to_months_are_not_broadcast(spark, sf001, job):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("job", [audit.duplicate_keys], ids=lambda j: j.__name__)
+def test_rarely_repeated_keys_are_dealt_by_row_count(spark, sf001, job, monkeypatch):
+    as_usual = sorted(map(str, job(spark, sf001).collect()))
+    monkeypatch.setattr(base, "ROWS_PER_TASK", 3000)
+    dealt = job(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan_of(dealt)
+    assert as_usual and sorted(map(str, dealt.collect())) == as_usual
+
+
 def test_lookback_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(risk.recent_failed_payments(spark, sf001))
     assert "PushedFilters: [IsNotNull(payment_date), GreaterThanOrEqual(payment_date" in plan
