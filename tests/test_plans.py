@@ -4,7 +4,7 @@ import pytest
 
 from encore.operators import base
 from encore.operators.loads import read_payments_layout, rewrite_payments_layout
-from encore.plans import audit, billing, churn, cohorts, listening, profiles, risk
+from encore.plans import audit, billing, churn, cohorts, listening, profiles, risk, sharing
 from encore.sources.tables import Dataset
 
 BATCH_JOBS = [churn.customer_churn_report, churn.mrr_churn_report, churn.cohort_ltv_report,
@@ -32,7 +32,8 @@ def test_periods_expanded_to_months_are_not_broadcast(spark, sf001, job):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("job", [audit.duplicate_keys], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [audit.duplicate_keys, sharing.concurrent_session_breaches],
+                         ids=lambda j: j.__name__)
 def test_rarely_repeated_keys_are_dealt_by_row_count(spark, sf001, job, monkeypatch):
     as_usual = sorted(map(str, job(spark, sf001).collect()))
     monkeypatch.setattr(base, "ROWS_PER_TASK", 3000)
