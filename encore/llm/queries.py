@@ -36,8 +36,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = known.where("toxic = 1")
-    learning = docs.where(~_held_out(4, 2)).select("doc_id", "text")
-    return toxicity.fit_toxicity(learning.join(toxic, "doc_id", "left_semi"), learning, prior)
+    learning = docs.where(~_held_out(4, 2)).select("doc_id", "text", F.length("text").alias("length"))
+    return toxicity.fit_toxicity(learning.join(toxic, "doc_id", "left_semi"), learning, prior, length_col="length")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

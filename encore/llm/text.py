@@ -134,7 +134,10 @@ def row_share(df: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*hashable), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
 
-def sample_share(texts: DataFrame, most: int, chars: int, text: str = "text") -> float:
-    """The share of rows to draw for about ``most`` texts with no more than ``chars`` characters in all."""
-    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.length(text)).alias("chars")).first()
+def sample_share(texts: DataFrame, most: int, chars: int, text: str = "text", length: str | None = None) -> float:
+    """The share of rows to draw for about ``most`` texts with no more than ``chars`` characters in all.
+
+    ``length`` names a column with the texts' lengths, if there is one.
+    """
+    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(length or F.length(text)).alias("chars")).first()
     return min(1.0, most / max(size["texts"], 1), chars / max(size["chars"] or 0, 1))

@@ -113,21 +113,28 @@ def _train(row: np.ndarray, feature: np.ndarray, texts: int, positives: int, wid
 
 def _sample(texts: DataFrame, most: int) -> pa.Array:
     """At most ``most`` texts, drawn by the hash of the text, and fewer where texts are very long."""
-    share = sample_share(texts, most, SAMPLE_CHARS)
+    share = sample_share(texts, most, SAMPLE_CHARS, length="length")
     drawn = texts.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
-    return drawn.limit(most).toArrow().column("text").combine_chunks()
+    return drawn.select("text").limit(most).toArrow().column("text").combine_chunks()
 
 
 def fit_toxicity(positive: DataFrame, unlabelled: DataFrame, prior: float, text_col: str = "text",
-                 positives: int = 2000, others: int = 6000, classifiers: int = 3, seed: int = 5) -> ToxicityModel:
+                 positives: int = 2000, others: int = 6000, classifiers: int = 3, seed: int = 5,
+                 length_col: str | None = None) -> ToxicityModel:
     """Train on a bounded sample: up to ``positives`` toxic and ``others`` unlabelled texts.
 
     ``unlabelled`` must be like the texts to score, toxic ones included, and
     ``prior`` is the share of toxic texts among them.  Null texts and
     texts over ``MAX_CHARS`` are not used for training.  Without any toxic text
     the model gives every text the score ``prior``.
+
+    All texts are measured before the sample is drawn.  Where the frames come from
+    a join, a ``length_col`` with the texts' lengths, made before it, spares the
+    join from moving the texts themselves for that.
     """
-    usable = [d.select(F.col(text_col).cast("string").alias("text")).where(F.length("text") <= MAX_CHARS)
+    text = F.col(text_col).cast("string")
+    length = F.col(length_col) if length_col else F.length(text)
+    usable = [d.select(text.alias("text"), length.alias("length")).where(F.col("length") <= MAX_CHARS)
               for d in (positive, unlabelled)]
     toxic, rest = _sample(usable[0], positives), _sample(usable[1], others)
     prior = min(max(prior, 1e-4), 0.9)

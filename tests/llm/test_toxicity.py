@@ -1,7 +1,9 @@
 """Held-out accuracy of positive-unlabelled learning on made-up texts with invented insults."""
 
 import random
+import re
 
+from encore.llm.queries import toxicity_model
 from encore.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
 
 
@@ -47,3 +49,12 @@ def test_drops_toxic_rows_one_by_one(spark):
     kept = drop_toxic(mixed, model, 0.3)
     assert kept.columns == mixed.columns and sorted(r.score for r in kept.collect()) == [5, 7]
     assert drop_toxic(mixed.limit(0), model, 0.3).count() == 0
+
+
+def test_texts_are_measured_before_they_meet_their_labels(spark, sf001, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or first(df))
+    toxicity_model(*[spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels")])
+    joined = [p for p in plans if "LeftSemi" in p]
+    assert joined and all(re.search(r"Project \[doc_id#\d+L?, length\(text", p) for p in joined)
