@@ -25,6 +25,7 @@ from encore.sources.tables import Dataset
 
 FEATURES = ["age", "market_id", "days_active", "avg_minutes", "failed_payments"]
 MISSING_AGE = -1.0  # stands for an unknown age; trees split it off like any value
+TRAINING_ROWS_PER_TASK = 250_000
 
 
 def churn_features(ds: Dataset, as_of) -> DataFrame:
@@ -82,11 +83,19 @@ def model_input(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
 
 def train_churn_model(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42,
                       label: str = "churn", features: list[str] = FEATURES) -> PipelineModel:
-    """Fit a random forest (``trees`` trees, depth at most ``depth``) on the training rows."""
+    """Fit a random forest (``trees`` trees, depth at most ``depth``) on the training rows.
+
+    The forest keeps each row in memory with its weight in every tree, about ten
+    times its stored size, and reads a whole partition of them in one task.  So
+    the rows are dealt out by their number, not by their bytes.
+    """
+    count, rows = train.count(), model_input(train, features)
+    if count > TRAINING_ROWS_PER_TASK:
+        rows = rows.repartition(max(-(-count // TRAINING_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism))
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth,
                                     seed=seed, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[assembler, forest]).fit(stable(model_input(train, features)))
+    return Pipeline(stages=[assembler, forest]).fit(stable(rows))
 
 
 def predict_churn(model: PipelineModel, df: DataFrame, features: list[str] = FEATURES) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from encore.operators import ml as model
 from encore.operators.forecast import churn_forecast, subscriber_months
 from encore.plans import ml
 from tests.golden import golden
@@ -43,3 +44,12 @@ def test_lost_customers_rank_higher(spark, sf001, tmp_path):
     assert len(lost) >= 50 and wins / (len(lost) * len(kept)) > 0.55
     open_month = spark.read.parquet(str(tmp_path / "out")).where("month = '2026-06-01'")
     assert open_month.count() > 0 and open_month.where("lost IS NOT NULL").count() == 0
+
+
+def test_training_rows_are_dealt_by_their_number(spark, monkeypatch):
+    dealt, stable = [], model.stable
+    monkeypatch.setattr(model, "TRAINING_ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(model, "stable", lambda df: dealt.append(stable(df)) or dealt[-1])
+    rows = spark.range(1000).coalesce(1).select((F.col("id") % 90).alias("age"), (F.col("id") % 7 % 2).alias("churn"))
+    model.train_churn_model(rows, trees=2, depth=2, features=["age"])
+    assert [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()] == [100] * 10
