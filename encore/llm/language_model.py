@@ -7,11 +7,13 @@ level after level until a probe fails.  Probabilities are smoothed from these
 counts.
 
 The filter is built in segments, each from the counts of its own keys, and its
-size follows the number of entries.  Up to ``MAX_BROADCAST_BYTES`` it is broadcast to
-the workers.  A larger one stays divided: each block of texts sends its distinct keys
-to their segments, and the levels found there come back to the block.  Both ways
-give the same scores.  Within a segment 32 bits tell keys apart, which mixes up far
-fewer of them than the filter itself does.
+size follows the number of entries.  One that cannot exceed ``MAX_BROADCAST_BYTES`` is
+broadcast to the workers, which spares small inputs two shuffles.  Any other stays
+divided: each block of texts sends its distinct keys with their counts to the segments
+once.  A segment is filled from the counts, looks the same keys up, and sends the levels
+back to the block.  So what is shuffled stays in proportion to the texts.  Both ways give
+the same scores.  Within a segment 32 bits tell keys apart, which mixes up far fewer of
+them than the filter itself does.
 
 The pair model mixes pair and word probabilities.  No single mixing weight suits
 both copied and new text, so every stretch of ``STRETCH`` tokens averages over
@@ -42,9 +44,8 @@ STRETCH = 64
 PAIR_WEIGHTS = (0.0, 0.1, 0.4, 0.9)
 
 _SEGMENTS = 1024  # least number of parts of the filter, built one by one
-_SEGMENT_TOKENS = 1 << 22  # training tokens for each segment
+_SEGMENT_BYTES = 1 << 25  # text for each segment
 _BLOCK_BYTES = 1 << 22  # text whose repeated keys are put together before a shuffle
-_FILTER, _KEYS, _TEXTS = 0, 1, 2  # what a row holds on its way to a segment
 _PROBES = 4
 _WORD_STEPS, _PAIR_STEPS = 4, 1  # levels per doubling of a count
 _LOW = np.uint64(0xFFFFFFFF)
@@ -149,23 +150,29 @@ class CountFilter:
         return levels
 
 
+def _filter_bits(rows: pa.Table) -> bytes:
+    """The bits of one segment, from all its counts; none if nothing was counted."""
+    found, levels = [], []
+    word = rows.column("word").to_numpy()
+    for chosen, steps in ((word, _WORD_STEPS), (~word, _PAIR_STEPS)):
+        part = rows.filter(pa.array(chosen))
+        keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("n", np.int32)))
+        keys, n = keys[n > 0], n[n > 0]
+        keys, which = np.unique(keys, return_inverse=True)
+        found.append(keys.astype(np.uint64))
+        levels.append((steps * np.log2(np.bincount(which, n, len(keys))) + 1e-9).astype(np.int64) + 1)
+    keys, levels = np.concatenate(found), np.concatenate(levels)
+    marks = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 64) * 64, dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for place in CountFilter.places(keys[levels >= level], level, np.uint64(len(marks))):
+            marks[place] = True
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
 def filter_segments(counts: DataFrame) -> DataFrame:
     """``segment, bits`` of the filter that holds all given counts, see :func:`ngram_counts`."""
     def segment_bits(rows: pa.Table) -> pa.Table:
-        found, levels = [], []
-        word = rows.column("word").to_numpy()
-        for chosen, steps in ((word, _WORD_STEPS), (~word, _PAIR_STEPS)):
-            part = rows.filter(pa.array(chosen))
-            keys, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("n", np.int32)))
-            keys, which = np.unique(keys, return_inverse=True)
-            found.append(keys.astype(np.uint64))
-            levels.append((steps * np.log2(np.bincount(which, n, len(keys))) + 1e-9).astype(np.int64) + 1)
-        keys, levels = np.concatenate(found), np.concatenate(levels)
-        marks = np.zeros(-(-int(levels.sum()) * BITS_PER_ENTRY // 64) * 64, dtype=bool)
-        for level in range(1, int(levels.max()) + 1):
-            for place in CountFilter.places(keys[levels >= level], level, np.uint64(len(marks))):
-                marks[place] = True
-        return pa.table({"segment": rows.column("segment")[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
+        return pa.table({"segment": rows.column("segment")[:1], "bits": [_filter_bits(rows)]})
 
     return counts.groupBy("segment").applyInArrow(segment_bits, "segment int, bits binary")
 
@@ -206,75 +213,53 @@ def _model_score(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total:
     return np.bincount(owner, mixed, minlength=len(sizes)) / np.log(10)
 
 
-def _entries(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of the tokens and their pairs, in order, and where each token and then each pair is among them."""
-    return np.unique(np.concatenate([keys, _pairs(keys, first)]), return_inverse=True)
-
-
-def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace keys by their levels; each segment's bits come before its keys.
-
-    All keys that a batch holds for one segment are probed at once.
-    """
-    segment, model = None, None
-    for batch in batches:
-        kinds, segments = batch.column("kind").to_numpy(), batch.column("segment").to_numpy()
-        found = batch.column("data").to_pylist()
-        for at in np.unique(segments):
-            rows = np.flatnonzero(segments == at)
-            for i in rows[kinds[rows] == _FILTER]:
-                segment, model = at, CountFilter({0: found[i]})
-            rows = rows[kinds[rows] == _KEYS]
-            keys = np.frombuffer(b"".join(found[i] for i in rows), np.uint32).astype(np.uint64)
-            levels = (model.level(keys) if at == segment else np.zeros(len(keys), np.uint8)).tobytes()  # no entries, no bits
-            begin = 0
-            for i in rows:
-                end = begin + len(found[i]) // 4
-                found[i], begin = levels[begin:end], end
-        kept = np.flatnonzero(kinds != _FILTER)
-        yield batch.take(pa.array(kept)).set_column(
-            batch.schema.get_field_index("data"), "data", pa.array([found[i] for i in kept], pa.binary()))
-
-
-def _score_by_segments(texts: DataFrame, scored, built: DataFrame, segments: int, schema: str) -> DataFrame:
+def _score_by_segments(texts: DataFrame, scored, segments: int, schema: str) -> DataFrame:
     """Score texts where the filter is too large for one worker.
 
-    The texts themselves travel compressed; their keys are made again where the levels come in.
+    The texts are shuffled once, compressed in blocks.  Both the keys sent to the segments and
+    the scores are made from that one shuffle, so the keys of a block are the same each time.
     """
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for rows, data, offsets in blocks(batches, "text", _BLOCK_BYTES):
+        for rows, _, _ in blocks(batches, "text", _BLOCK_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(rows)
-            used, short = _by_segment(_entries(*_tokens(data, offsets))[0], segments)
-            yield pa.record_batch([pa.array([*used, block % segments], pa.int32()), pa.array([block] * (len(used) + 1)),
-                                   pa.array([_KEYS] * len(used) + [_TEXTS], pa.int32()),
-                                   pa.array([*short, sink.getvalue().to_pybytes()], pa.binary())],
-                                  ["segment", "block", "kind", "data"])
+            yield pa.record_batch([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "data"])
             block += 1
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
-            return scored(rows, *utf8(rows.column("text")), lambda _: np.frombuffer(b"".join(levels), np.uint8))
-
-        rows, levels = None, []
-        for batch in batches:
-            for kind, data in zip(batch.column("kind").to_pylist(), batch.column("data")):
-                if kind == _TEXTS:  # comes first of its block
-                    if rows is not None:
-                        yield block()
-                    rows, levels = pa.ipc.open_stream(data.as_buffer()).read_next_batch(), []
-                else:
-                    levels.append(data.as_py())
-        if rows is not None:
-            yield block()
-
-    row = "segment int, block bigint, kind int, data binary"
-    bits = built.select("segment", F.lit(-1).cast("bigint").alias("block"), F.lit(_FILTER).alias("kind"), F.col("bits").alias("data"))
-    return (texts.mapInArrow(send, row).unionByName(bits)
-            .repartition("segment").sortWithinPartitions("segment", "kind").mapInArrow(_probe, row)
-            .repartition("block").sortWithinPartitions("block", F.desc("kind"), "segment").mapInArrow(finish, schema))
+    def unpack(packed: pa.Table) -> pa.RecordBatch:
+        return pa.ipc.open_stream(packed.column("data")[0].as_buffer()).read_next_batch()
+
+    def send(packed: pa.Table) -> pa.Table:
+        rows = unpack(packed)
+        keys, first = _tokens(*utf8(rows.column("text")))
+        train = np.repeat(rows.column("train").to_numpy(zero_copy_only=False), np.diff(first))
+        parts = []
+        for entries, word in ((keys, True), (_pairs(keys, first), False)):
+            distinct, which = np.unique(entries, return_inverse=True)
+            parts.append(counted(distinct, np.bincount(which, train, len(distinct)), word, segments))
+        sent = pa.Table.from_batches(parts)
+        return sent.add_column(0, "block", pa.array(np.full(len(sent), packed.column("block")[0].as_py())))
+
+    def look_up(rows: pa.Table) -> pa.Table:
+        found = rows.column("keys").to_pylist()
+        keys, bits = np.frombuffer(b"".join(found), np.uint32).astype(np.uint64), _filter_bits(rows)
+        levels = CountFilter({0: bits}).level(keys) if bits else np.zeros(len(keys), np.uint8)
+        ends = np.cumsum([len(k) // 4 for k in found])
+        return rows.select(["block", "segment", "word"]).append_column(
+            "levels", pa.array([part.tobytes() for part in np.split(levels, ends[:-1])], pa.binary()))
+
+    def finish(packed: pa.Table, found: pa.Table) -> pa.Table:
+        rows = unpack(packed)
+        found = found.sort_by([("word", "descending"), ("segment", "ascending")])
+        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)
+        return pa.Table.from_batches([scored(rows, *utf8(rows.column("text")), lambda _: levels)])
+
+    packed = texts.mapInArrow(pack, "block bigint, data binary").groupBy("block")
+    levels = (packed.applyInArrow(send, "block bigint, segment int, word boolean, keys binary, n binary")
+              .groupBy("segment").applyInArrow(look_up, "block bigint, segment int, word boolean, levels binary"))
+    return packed.cogroup(levels.groupBy("block")).applyInArrow(finish, schema)
 
 
 def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -293,32 +278,33 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
     path, train = work_dir(spark, "language_model"), source.where("train").select("text")
     word_counts(train).write.parquet(f"{path}/words")  # as Parquet, a fraction of a checkpoint's size
     counts = spark.read.parquet(f"{path}/words")
-    sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+    levels = F.floor(_WORD_STEPS * F.log2("n") + 1e-9) + 1
+    sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), F.sum(levels).alias("levels")).first()
     trained = sums["n"] or 0
     total = trained + 0.1 * (sums["v"] + 1)
-    segments = max(_SEGMENTS, 1 << (trained // _SEGMENT_TOKENS).bit_length())
-    filter_segments(ngram_counts(train, segments)).write.parquet(f"{path}/filter")
-    built = spark.read.parquet(f"{path}/filter")
-    whole = (built.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= MAX_BROADCAST_BYTES
-    shared = spark.sparkContext.broadcast((gathered(built, segments) if whole else None, *_frequent_words(counts)))
+    # The most that the filter can take: a pair has no more levels than occurrences.
+    whole = (trained + (sums["levels"] or 0)) * BITS_PER_ENTRY / 8 <= MAX_BROADCAST_BYTES
+    model = gathered(filter_segments(ngram_counts(train, _SEGMENTS)), _SEGMENTS) if whole else None
+    shared = spark.sparkContext.broadcast((model, *_frequent_words(counts)))
 
     def scored(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, level) -> pa.RecordBatch:
-        """Describe and score each text; ``level`` gives the filter's levels of ordered distinct keys."""
+        """Describe and score each text; ``level`` gives the filter's levels of the distinct words, then pairs, each in order."""
         _, frequent, frequent_counts = shared.value
         keys, first = _tokens(data, offsets)
-        distinct, which = _entries(keys, first)
-        levels = level(distinct)[which]
+        distinct, which = np.unique(keys, return_inverse=True)
+        pairs, which_pair = np.unique(_pairs(keys, first), return_inverse=True)
+        levels = level(np.concatenate([distinct, pairs]))
         at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
         known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
         logs = np.zeros(len(distinct))
         logs[known] = np.log10((frequent_counts[at[known]] + 0.1) / total)
-        known, logs = known[which[:len(keys)]], logs[which[:len(keys)]]
+        known, logs = known[which], logs[which]
         rare = np.concatenate([[0], np.cumsum(~known)])[first]
         return pa.record_batch(
             [rows.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
              pa.array(np.add.reduceat(logs, first[:-1])),
              pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(keys[~known].view(np.int64))),
-             pa.array(_model_score(levels[:len(keys)], levels[len(keys):], first, total))],
+             pa.array(_model_score(levels[which], levels[len(distinct):][which_pair], first, total))],
             ["id", "n_tokens", "known", "base", "rare", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,9 +313,12 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
 
     kind = source.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_tokens bigint, known bigint, base double, rare array<bigint>, score double"
-    texts = source.select("id", "text")
-    result = stable(texts.mapInArrow(score, schema) if whole else
-                    _score_by_segments(texts, scored, built, segments, schema))
+    if whole:
+        result = stable(source.select("id", "text").mapInArrow(score, schema))
+    else:
+        size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        segments = max(_SEGMENTS, 1 << (size // _SEGMENT_BYTES).bit_length())
+        result = stable(_score_by_segments(source, scored, segments, schema))
     result = result.withColumn("row", F.monotonically_increasing_id())
     n = F.coalesce("n", F.lit(0))
     rest = (result.select("row", F.explode("rare").alias("key"))

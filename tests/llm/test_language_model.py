@@ -72,6 +72,28 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatc
         assert tuple(got[i]) == pytest.approx(tuple(row), abs=1e-9)
 
 
+def test_a_divided_filter_shuffles_the_texts_once(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(lm, "MAX_BROADCAST_BYTES", 1 << 7)
+    monkeypatch.setattr(lm, "stable", lambda df: steps.append(df) or df)
+    docs = spark.createDataFrame(_texts(), "doc_id long, text string, score double")
+    lm.language_model_scores(docs, F.col("doc_id") < 70)
+    assert len(steps[0].collect()) == docs.count()
+    plan = steps[0]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan  # keys and scores are made from the same shuffled texts
+    assert plan.count("MapInArrow") == 1
+
+
+def test_mostly_untrained_texts_in_a_divided_filter(spark, monkeypatch):
+    docs = spark.createDataFrame(_texts(), "doc_id long, text string, score double").repartition(3)
+    want = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") == 2).collect()}
+    monkeypatch.setattr(lm, "MAX_BROADCAST_BYTES", 1 << 7)
+    got = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") == 2).collect()}
+    assert got.keys() == want.keys()
+    for i, row in want.items():
+        assert tuple(got[i]) == pytest.approx(tuple(row), abs=1e-9)
+
+
 def test_no_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = lm.language_model_scores(docs, F.lit(False)).first()
