@@ -11,7 +11,8 @@ size follows the number of entries.  One that cannot exceed ``MAX_BROADCAST_BYTE
 broadcast to the workers, which spares small inputs two shuffles.  Any other stays
 divided: each block of texts sends its distinct keys with their counts to the segments
 once.  A segment is filled from the counts, looks the same keys up, and sends the levels
-back to the block.  So what is shuffled stays in proportion to the texts.  Both ways give
+back to the block.  So what is shuffled stays in proportion to the texts.  Keys travel as
+the gaps between them, in about three and a half bytes with their counts.  Both ways give
 the same scores.  Within a segment 32 bits tell keys apart, which mixes up far fewer of
 them than the filter itself does.
 
@@ -44,6 +45,7 @@ STRETCH = 64
 PAIR_WEIGHTS = (0.0, 0.1, 0.4, 0.9)
 
 _SEGMENTS = 1024  # least number of parts of the filter, built one by one
+_SHARES = 128  # least number of groups of segments to which a divided filter's keys are sent
 _SEGMENT_BYTES = 1 << 25  # text for each segment
 _BLOCK_BYTES = 1 << 22  # text whose repeated keys are put together before a shuffle
 _PROBES = 4
@@ -213,17 +215,63 @@ def _model_score(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total:
     return np.bincount(owner, mixed, minlength=len(sizes)) / np.log(10)
 
 
-def _score_by_segments(texts: DataFrame, scored, segments: int, schema: str) -> DataFrame:
+def dealt(words: np.ndarray, pairs: np.ndarray, segments: int, shares: int) -> tuple[np.ndarray, ...]:
+    """Deal the words and pairs of a block out to shares, which are groups of neighbouring segments.
+
+    Returns the order in which the keys are sent, the place of each within its share (whether it is a
+    pair, its segment and its low half), the shares in use and where each begins.
+    """
+    keys, inside = np.concatenate([words, pairs]), segments // shares
+    share, part = np.divmod(_segment(keys, segments), inside)
+    part[len(words):] += inside
+    places = (share << 40 | part << 32).view(np.uint64) | keys & _LOW
+    order = np.argsort(places)
+    places = places[order]
+    used, begins = np.unique(places >> np.uint64(40), return_index=True)
+    return order, places & np.uint64((1 << 40) - 1), used.astype(np.int32), begins
+
+
+def packed_counts(places: np.ndarray, n: np.ndarray, begins: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Places and counts of each share, as gaps: their three low bytes as they are, all other bytes compressed."""
+    gaps = np.diff(places, prepend=np.uint64(0))
+    gaps[begins] = places[begins]
+    columns = np.concatenate([gaps.view(np.uint8).reshape(-1, 8).T[:5], n.astype(np.int32).view(np.uint8).reshape(-1, 4).T])
+    parts = np.split(columns, begins[1:], axis=1)
+    return [part[:3].tobytes() for part in parts], [pa.compress(part[3:].tobytes(), "zstd", asbytes=True) for part in parts]
+
+
+def unpacked_counts(low: bytes, high: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and counts of one share, see :func:`packed_counts`."""
+    columns = np.frombuffer(low + pa.decompress(high, 2 * len(low), "zstd", asbytes=True), np.uint8).reshape(9, -1)
+    gaps = np.zeros((columns.shape[1], 8), np.uint8)
+    gaps[:, :5] = columns[:5].T
+    return np.cumsum(gaps.view(np.uint64)[:, 0]), np.ascontiguousarray(columns[5:].T).view(np.int32)[:, 0]
+
+
+def _share_levels(places: np.ndarray, n: np.ndarray, inside: int) -> np.ndarray:
+    """Fill each of a share's ``inside`` segments from the counts, and look the same keys up."""
+    part, keys, levels = (places >> np.uint64(32)).astype(np.uint8), places.astype(np.uint32), np.zeros(len(places), np.uint8)
+    for segment in range(inside):
+        at = [np.flatnonzero(part == segment), np.flatnonzero(part == segment + inside)]
+        bits = _filter_bits(pa.table({"word": [True, False], "keys": [keys[i].tobytes() for i in at],
+                                      "n": [n[i].tobytes() for i in at]}))
+        if bits:
+            at = np.concatenate(at)
+            levels[at] = CountFilter({0: bits}).level(keys[at].astype(np.uint64))
+    return levels
+
+
+def _score_by_segments(texts: DataFrame, scored, segments: int, shares: int, schema: str) -> DataFrame:
     """Score texts where the filter is too large for one worker.
 
     The texts are shuffled once, compressed in blocks.  Both the keys sent to the segments and
     the scores are made from that one shuffle, so the keys of a block are the same each time.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block, options = TaskContext.get().partitionId() << 32, pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
         for rows, _, _ in blocks(batches, "text", _BLOCK_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
                 stream.write_batch(rows)
             yield pa.record_batch([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "data"])
             block += 1
@@ -235,30 +283,35 @@ def _score_by_segments(texts: DataFrame, scored, segments: int, schema: str) ->
         rows = unpack(packed)
         keys, first = _tokens(*utf8(rows.column("text")))
         train = np.repeat(rows.column("train").to_numpy(zero_copy_only=False), np.diff(first))
-        parts = []
-        for entries, word in ((keys, True), (_pairs(keys, first), False)):
-            distinct, which = np.unique(entries, return_inverse=True)
-            parts.append(counted(distinct, np.bincount(which, train, len(distinct)), word, segments))
-        sent = pa.Table.from_batches(parts)
-        return sent.add_column(0, "block", pa.array(np.full(len(sent), packed.column("block")[0].as_py())))
+        words, which = np.unique(keys, return_inverse=True)
+        pairs, which_pair = np.unique(_pairs(keys, first), return_inverse=True)
+        n = np.concatenate([np.bincount(which, train, len(words)), np.bincount(which_pair, train, len(pairs))])
+        order, places, used, begins = dealt(words, pairs, segments, shares)
+        low, high = packed_counts(places, n[order], begins)
+        block = np.full(len(used), packed.column("block")[0].as_py())
+        return pa.table({"block": block, "share": used, "low": pa.array(low, pa.binary()), "high": pa.array(high, pa.binary())})
 
     def look_up(rows: pa.Table) -> pa.Table:
-        found = rows.column("keys").to_pylist()
-        keys, bits = np.frombuffer(b"".join(found), np.uint32).astype(np.uint64), _filter_bits(rows)
-        levels = CountFilter({0: bits}).level(keys) if bits else np.zeros(len(keys), np.uint8)
-        ends = np.cumsum([len(k) // 4 for k in found])
-        return rows.select(["block", "segment", "word"]).append_column(
-            "levels", pa.array([part.tobytes() for part in np.split(levels, ends[:-1])], pa.binary()))
+        places, n = zip(*map(unpacked_counts, rows.column("low").to_pylist(), rows.column("high").to_pylist()))
+        levels = _share_levels(np.concatenate(places), np.concatenate(n), segments // shares)
+        parts = np.split(levels, np.cumsum([len(p) for p in places])[:-1])
+        return rows.select(["block", "share"]).append_column(
+            "levels", pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], pa.binary()))
 
     def finish(packed: pa.Table, found: pa.Table) -> pa.Table:
+        def level(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+            order, _, _, begins = dealt(words, pairs, segments, shares)
+            parts, sizes = found.sort_by("share").column("levels").to_pylist(), np.diff(begins, append=len(order)).tolist()
+            levels = np.empty(len(order), np.uint8)
+            levels[order] = np.frombuffer(b"".join(pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(parts, sizes)), np.uint8)
+            return levels
+
         rows = unpack(packed)
-        found = found.sort_by([("word", "descending"), ("segment", "ascending")])
-        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)
-        return pa.Table.from_batches([scored(rows, *utf8(rows.column("text")), lambda _: levels)])
+        return pa.Table.from_batches([scored(rows, *utf8(rows.column("text")), level)])
 
     packed = texts.mapInArrow(pack, "block bigint, data binary").groupBy("block")
-    levels = (packed.applyInArrow(send, "block bigint, segment int, word boolean, keys binary, n binary")
-              .groupBy("segment").applyInArrow(look_up, "block bigint, segment int, word boolean, levels binary"))
+    levels = (packed.applyInArrow(send, "block bigint, share int, low binary, high binary")
+              .groupBy("share").applyInArrow(look_up, "block bigint, share int, levels binary"))
     return packed.cogroup(levels.groupBy("block")).applyInArrow(finish, schema)
 
 
@@ -288,12 +341,12 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
     shared = spark.sparkContext.broadcast((model, *_frequent_words(counts)))
 
     def scored(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, level) -> pa.RecordBatch:
-        """Describe and score each text; ``level`` gives the filter's levels of the distinct words, then pairs, each in order."""
+        """Describe and score each text; ``level`` gives the filter's levels of distinct words, then pairs."""
         _, frequent, frequent_counts = shared.value
         keys, first = _tokens(data, offsets)
         distinct, which = np.unique(keys, return_inverse=True)
         pairs, which_pair = np.unique(_pairs(keys, first), return_inverse=True)
-        levels = level(np.concatenate([distinct, pairs]))
+        levels = level(distinct, pairs)
         at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
         known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
         logs = np.zeros(len(distinct))
@@ -309,7 +362,7 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            yield scored(*block, shared.value[0].level)
+            yield scored(*block, lambda *keys: shared.value[0].level(np.concatenate(keys)))
 
     kind = source.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_tokens bigint, known bigint, base double, rare array<bigint>, score double"
@@ -317,8 +370,8 @@ def language_model_scores(docs: DataFrame, train: Column, id_col: str = "doc_id"
         result = stable(source.select("id", "text").mapInArrow(score, schema))
     else:
         size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        segments = max(_SEGMENTS, 1 << (size // _SEGMENT_BYTES).bit_length())
-        result = stable(_score_by_segments(source, scored, segments, schema))
+        shares = max(_SHARES, 1 << (size // _SEGMENT_BYTES).bit_length())
+        result = stable(_score_by_segments(source, scored, max(_SEGMENTS, shares), shares, schema))
     result = result.withColumn("row", F.monotonically_increasing_id())
     n = F.coalesce("n", F.lit(0))
     rest = (result.select("row", F.explode("rare").alias("key"))

@@ -84,6 +84,22 @@ def test_a_divided_filter_shuffles_the_texts_once(spark, monkeypatch):
     assert plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("segments", [1024, 128])
+def test_keys_of_a_divided_filter_are_sent_in_few_bytes(segments):
+    rng = np.random.default_rng(1)
+    words, pairs = (np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for size in (140_000, 490_000))
+    n = np.minimum(rng.geometric(0.8, len(words) + len(pairs)), 300)
+    order, places, used, begins = lm.dealt(words, pairs, segments, 128)
+    low, high = lm.packed_counts(places, n[order], begins)
+    assert sum(map(len, low + high)) < 3.7 * len(order)  # a key and its count as plain numbers take 8
+    found = [lm.unpacked_counts(*part) for part in zip(low, high)]
+    assert np.array_equal(np.concatenate([p for p, _ in found]), places)
+    assert np.array_equal(np.concatenate([c for _, c in found]), n[order])
+    keys = np.concatenate([words, pairs])[order]
+    assert np.array_equal(places & np.uint64(2**32 - 1), keys & np.uint64(2**32 - 1))
+    assert np.array_equal(np.repeat(used, np.diff(begins, append=len(order))), keys >> np.uint64(57))
+
+
 def test_mostly_untrained_texts_in_a_divided_filter(spark, monkeypatch):
     docs = spark.createDataFrame(_texts(), "doc_id long, text string, score double").repartition(3)
     want = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") == 2).collect()}
