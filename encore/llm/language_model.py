@@ -302,8 +302,9 @@ def _score_by_segments(texts: DataFrame, scored, segments: int, shares: int, sch
         def level(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
             order, _, _, begins = dealt(words, pairs, segments, shares)
             parts, sizes = found.sort_by("share").column("levels").to_pylist(), np.diff(begins, append=len(order)).tolist()
+            found_levels = b"".join(pa.decompress(part, size, "zstd", asbytes=True) for part, size in zip(parts, sizes))
             levels = np.empty(len(order), np.uint8)
-            levels[order] = np.frombuffer(b"".join(pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(parts, sizes)), np.uint8)
+            levels[order] = np.frombuffer(found_levels, np.uint8)
             return levels
 
         rows = unpack(packed)
